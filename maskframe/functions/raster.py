@@ -84,9 +84,11 @@ def pad(values, height, width, size) -> Column:
     return F.when(F.size(arr) == h * w, F.transform(F.sequence(F.lit(0), s * s - 1), cell))
 
 
-def resize(values, height, width, out_height, out_width) -> Column:
+def resize_expr(values, height, width, out_height, out_width) -> Column:
     """Bilinear resize with zero outside the source; unchanged when the size already matches.
 
+    Pure SQL form, kept as the reference for ``maskframe.functions.resize.resize``, which jobs use.
+
     The source coordinate of output index ``d`` is ``(d + 0.5) * in / out - 0.5`` per axis; the
     two nearest source pixels per axis are weighted by distance, and a pixel outside the source
     counts 0.  No clipping, rounding or anti-aliasing.  A tap with zero weight is skipped, so a NaN

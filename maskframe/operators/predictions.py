@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maskframe.functions import raster
+from maskframe.functions.resize import resize
 
 MASK_SIZE = 101
 
@@ -97,7 +98,7 @@ def aligned_pairs(prob_maps: DataFrame, samples: DataFrame, run: int | None = No
         F.first("_tw").alias("width"),
         F.first("truth").alias("truth"),
     ).where(_single_map())
-    prob = raster.resize(F.col("_probs"), "_ph", "_pw", "height", "width")
+    prob = resize(F.col("_probs"), "_ph", "_pw", "height", "width")
     return g.select("run_id", "id", "height", "width", "truth", prob.alias("prob"))
 
 
@@ -111,7 +112,7 @@ def binarized_maps(prob_maps: DataFrame, run: int = 1, threshold: float = 0.5) -
 def downsampled_maps(prob_maps: DataFrame, size: int = MASK_SIZE, run: int | None = None) -> DataFrame:
     """Every usable map resized to ``size`` x ``size`` (unchanged when already that size)."""
     u = usable_maps(prob_maps, run)
-    probs = raster.resize(F.col("probs"), "height", "width", F.lit(size), F.lit(size))
+    probs = resize(F.col("probs"), "height", "width", F.lit(size), F.lit(size))
     return u.select("run_id", "id", probs.alias("probs"))
 
 
