@@ -1,0 +1,42 @@
+"""Scoring with a user-supplied network exported to ONNX (for example a U-Net or CNN trained
+elsewhere on the exported shards), batched through ``predict_batch_udf``.
+
+Each Python worker loads the model once; rows arrive in Arrow batches of ``batch_size`` and are
+reshaped to the network's input tensor (``shape`` without the batch axis, e.g. ``(128, 128, 1)``).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import Column
+from pyspark.sql import types as T
+
+
+def onnx_predictor(model_path: str, shape: Sequence[int], output_size: int | None = None,
+                   batch_size: int = 32, input_name: str | None = None):
+    """A column function ``f(values) -> array<float>`` running the ONNX model on flat rasters."""
+    shape = tuple(int(s) for s in shape)
+
+    def make_predict_fn():
+        import numpy as np
+        import onnxruntime as ort
+
+        session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        name = input_name or session.get_inputs()[0].name
+
+        def predict(x):
+            batch = np.asarray(x, dtype=np.float32).reshape((-1, *shape))
+            out = session.run(None, {name: batch})[0]
+            return out.reshape(len(batch), -1)
+
+        return predict
+
+    return predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
+                             batch_size=batch_size, input_tensor_shapes=[[math.prod(shape)]])
+
+
+def score(values: Column, model_path: str, shape: Sequence[int], batch_size: int = 32) -> Column:
+    return onnx_predictor(model_path, shape, batch_size=batch_size)(values)
