@@ -16,6 +16,16 @@ from maskframe.plans.lake import Lake
 from maskframe.sources import sinks
 
 
+BINARIZE_SQL = """
+-- Reference SQL for binarize with run 1 and threshold 0.5: usable maps thresholded strictly.
+WITH r AS (SELECT DISTINCT run_id, id, height, width, probs FROM prob_maps WHERE run_id = 1),
+     u AS (SELECT run_id, id FROM r GROUP BY run_id, id HAVING count(*) = 1)
+SELECT r.run_id, r.id, r.height, r.width,
+       list_transform(r.probs, lambda x: CASE WHEN isnan(x) OR x <= 0.5 THEN 0 ELSE 1 END) AS mask
+FROM r JOIN u USING (run_id, id)
+"""
+
+
 def binarize(spark: SparkSession, root: str, run: int = 1, threshold: float = 0.5) -> DataFrame:
     """One run's usable maps as 0/1 masks at their own size (``prob > t``, NaN gives 0)."""
     return predictions.binarized_maps(Lake(spark, root).table("prob_maps"), run, threshold)
@@ -152,6 +162,24 @@ def export_submission(spark: SparkSession, root: str, run: int = 1, threshold: f
     return sinks.read_submission(spark, path)
 
 
+RUN_SUMMARY_SQL = """
+-- Reference SQL for run_summary.
+WITH m AS (SELECT DISTINCT run_id, id, height, width, probs FROM prob_maps),
+     u AS (SELECT run_id, count(*) AS maps
+           FROM (SELECT run_id, id FROM m GROUP BY run_id, id HAVING count(*) = 1) GROUP BY run_id),
+     h AS (SELECT run_id, CAST(count(DISTINCT epoch) AS INTEGER) AS epochs,
+                  min(CASE WHEN isnan(val_loss) THEN NULL ELSE val_loss END) AS best_val_loss
+           FROM run_history GROUP BY run_id),
+     s AS (SELECT run_id, count(DISTINCT (id, variant)) AS scored
+           FROM image_scores WHERE prob IS NOT NULL GROUP BY run_id)
+SELECT r.run_id, r.task, lower(trim(r.model)) AS model,
+       CASE WHEN r.finished_at IS NULL THEN 'crashed' ELSE 'finished' END AS status,
+       coalesce(h.epochs, 0) AS epochs, h.best_val_loss,
+       coalesce(u.maps, 0) AS maps, coalesce(s.scored, 0) AS scored
+FROM runs r LEFT JOIN h USING (run_id) LEFT JOIN u USING (run_id) LEFT JOIN s USING (run_id)
+"""
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """One line per run: normalised model, status, epochs, best val_loss, maps and scored images."""
     lake = Lake(spark, root)

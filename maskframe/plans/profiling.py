@@ -84,6 +84,20 @@ def depth_density(spark: SparkSession, root: str, points: int = 100) -> DataFram
     return profile.kernel_density(d, "z", ["split"], points)
 
 
+DEPTH_BY_SPLIT_SQL = """
+-- Reference SQL for depth_by_split: counts, missing depths and moments per side.
+WITH d AS (SELECT trim(id) AS id, max(z) AS z FROM depths GROUP BY trim(id)),
+     lab AS (SELECT DISTINCT trim(id) AS id FROM annotations),
+     s AS (SELECT 'train' AS split, lab.id, d.z FROM lab LEFT JOIN d USING (id)
+           UNION ALL
+           SELECT 'test' AS split, d.id, d.z FROM d WHERE d.id NOT IN (SELECT id FROM lab))
+SELECT split, count(*) AS ids, count(*) - count(z) AS missing,
+       CAST(min(z) AS INTEGER) AS min_z, CAST(max(z) AS INTEGER) AS max_z,
+       avg(z) AS mean_z, stddev_samp(z) AS stddev_z
+FROM s GROUP BY split
+"""
+
+
 def depth_by_split(spark: SparkSession, root: str) -> DataFrame:
     """Per split: ids, missing depths, and min, max, mean and sample stddev of depth."""
     d = split_depths(spark, root)
