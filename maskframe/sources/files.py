@@ -67,12 +67,4 @@ def decoded(files: DataFrame) -> DataFrame:
 
     ``grey`` holds integer sample values on the file's scale (0..maxval), row-major.
     """
-    dec = files.withColumn("_png", png.decode("content")).drop("content")
-    return dec.select(
-        *[c for c in dec.columns if c != "_png"],
-        F.col("_png.ok").alias("ok"),
-        F.col("_png.height").alias("height"),
-        F.col("_png.width").alias("width"),
-        F.col("_png.maxval").alias("maxval"),
-        F.col("_png.pixels").alias("grey"),
-    )
+    return png.decode_frame(files, "content")

@@ -18,7 +18,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,11 +224,39 @@ def _decode_series(content: pd.Series) -> pd.DataFrame:
     )
 
 
-# Marked nondeterministic only so the optimizer never duplicates it: a filter on the decoded
-# fields would otherwise be pushed below a join and decode every file a second time.
-_decode_udf = F.pandas_udf(_decode_series, returnType=DECODED).asNondeterministic()
+_decode_udf = F.pandas_udf(_decode_series, returnType=DECODED)
 
 
 def decode(content: Column | str) -> Column:
     """Column expression decoding PNG bytes to ``struct<ok, height, width, maxval, pixels>``."""
     return _decode_udf(F.col(content) if isinstance(content, str) else content)
+
+
+def decode_frame(df: DataFrame, content: str = "content") -> DataFrame:
+    """Replaces the bytes column by ``ok, height, width, maxval, grey`` with ``mapInPandas``.
+
+    As a plan operator (not a scalar UDF), decoding is never duplicated by filter pushdown, and
+    identical sub-plans that contain it can share one exchange.
+    """
+    keep = [f for f in df.schema.fields if f.name != content]
+    schema = T.StructType(keep + [
+        T.StructField("ok", T.BooleanType(), False),
+        T.StructField("height", T.IntegerType(), True),
+        T.StructField("width", T.IntegerType(), True),
+        T.StructField("maxval", T.IntegerType(), True),
+        T.StructField("grey", T.ArrayType(T.IntegerType(), False), True),
+    ])
+    names = [f.name for f in keep]
+
+    def run(batches):
+        for pdf in batches:
+            dec = _decode_series(pdf[content])
+            out = pdf[names].reset_index(drop=True)
+            out["ok"] = dec["ok"].to_numpy()
+            out["height"] = dec["height"]
+            out["width"] = dec["width"]
+            out["maxval"] = dec["maxval"]
+            out["grey"] = dec["pixels"]
+            yield out
+
+    return df.mapInPandas(run, schema)
