@@ -192,3 +192,15 @@ def test_stream_and_merge_jobs_equal_batch_jobs(spark, sf001, tmp_folder):
     full = sorted(r.id for r in catalog.ingest_training_set(spark, sf001, out=f"{tmp_folder}/full").collect())
     inc = sorted(r.id for r in streaming.incremental_ingest(spark, sf001, state=f"{tmp_folder}/inc").collect())
     assert full == inc
+
+
+def test_restarted_streams_neither_lose_nor_repeat(spark, sf001, tmp_folder):
+    first = rows_of(streaming.stream_ingest_images(spark, sf001, out=f"{tmp_folder}/img").select("path", "height"))
+    again = rows_of(streaming.stream_ingest_images(spark, sf001, out=f"{tmp_folder}/img").select("path", "height"))
+    assert first == again and len(first) == len({r[0] for r in first})
+    h1 = rows_of(streaming.stream_run_history(spark, sf001, out=f"{tmp_folder}/hist"))
+    h2 = rows_of(streaming.stream_run_history(spark, sf001, out=f"{tmp_folder}/hist"))
+    assert h1 == h2
+    s1 = rows_of(streaming.stream_score_maps(spark, sf001, out=f"{tmp_folder}/sc"))
+    s2 = rows_of(streaming.stream_score_maps(spark, sf001, out=f"{tmp_folder}/sc"))
+    assert s1 == s2 == rows_of(evaluation.mean_score(spark, sf001))
