@@ -19,7 +19,8 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    # Read back with the writer's schema: an empty partitioned table has no data files to infer from.
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def write_submission(df: DataFrame, path: str | None = None) -> str:

@@ -55,6 +55,20 @@ def _append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
     fresh.write.mode("append").parquet(path)
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A written table, or an empty one of ``schema`` when nothing has been written yet."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+HISTORY_SCHEMA = ("run_id bigint, epoch int, loss double, val_loss double, acc double, val_acc double, "
+                  "logged_at timestamp, replays int")
+SCORES_SCHEMA = "run_id bigint, id string, score_compat double, score_standard double"
+DECODED_SCHEMA = ("path string, id string, split string, kind string, height int, width int, "
+                  "pixels array<double>")
+
+
 def _overwrite_runs(df: DataFrame, path: str) -> None:
     """Rewrites only the ``run_id`` partitions present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -84,7 +98,7 @@ def stream_ingest_images(spark: SparkSession, root: str, out: str | None = None,
          .writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out))
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return _read(spark, out, DECODED_SCHEMA)
 
 
 # --- training logs -------------------------------------------------------------------------
@@ -117,7 +131,7 @@ def stream_run_history(spark: SparkSession, root: str, out: str | None = None,
     q = (stream_table(spark, root, "run_history").writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    t = spark.read.parquet(out)
+    t = _read(spark, out, HISTORY_SCHEMA)
     return t.select("run_id", "epoch", *history.METRICS, "logged_at", "replays")
 
 
@@ -183,7 +197,7 @@ def stream_score_maps(spark: SparkSession, root: str, out: str | None = None,
     q = (stream_table(spark, root, "prob_maps").writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return run_totals(spark.read.parquet(out))
+    return run_totals(_read(spark, out, SCORES_SCHEMA))
 
 
 def upsert_run_scores(spark: SparkSession, root: str, out: str | None = None, replay: bool = True) -> DataFrame:
@@ -200,7 +214,7 @@ def upsert_run_scores(spark: SparkSession, root: str, out: str | None = None, re
     merge_map_batch(delivery, samples, maps_path, out)
     if replay:
         merge_map_batch(delivery, samples, maps_path, out)
-    return spark.read.parquet(out).select("run_id", "id", "score_compat", "score_standard")
+    return _read(spark, out, SCORES_SCHEMA).select("run_id", "id", "score_compat", "score_standard")
 
 
 # --- incremental ingest --------------------------------------------------------------------
