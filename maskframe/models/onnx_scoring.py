@@ -15,8 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import types as T
 
 
-def onnx_predictor(model_path: str, shape: Sequence[int], output_size: int | None = None,
-                   batch_size: int = 32, input_name: str | None = None):
+def onnx_predictor(model_path: str, shape: Sequence[int], batch_size: int = 32, input_name: str | None = None):
     """A column function ``f(values) -> array<float>`` running the ONNX model on flat rasters."""
     shape = tuple(int(s) for s in shape)
 

@@ -50,19 +50,6 @@ def _single_map():
     return (F.col("_h1min") == F.col("_h1max")) & (F.col("_h2min") == F.col("_h2max"))
 
 
-def pair_map_status(prob_maps: DataFrame, run: int | None = None) -> DataFrame:
-    """Per stored ``(run_id, id)``: ``copies`` (stored rows), ``maps`` (distinct maps) and size flags.
-
-    Only hashes and sizes are shuffled, never the pixel arrays.
-    """
-    rows = map_rows(prob_maps, run)
-    g = rows.groupBy("run_id", "id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("h1", "h2").alias("maps"),
-    )
-    return g
-
-
 def usable_maps(prob_maps: DataFrame, run: int | None = None) -> DataFrame:
     """One row per ``(run_id, id)`` whose stored rows all hold the same map.
 

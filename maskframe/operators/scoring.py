@@ -86,25 +86,29 @@ def image_score(mode: str, inter: Column, t_area: Column, p_area: Column, n: Col
     return matches(i2, u2) / F.lit(10.0)
 
 
-def _pixels(pairs: DataFrame) -> DataFrame:
-    return pairs.select("run_id", "id", F.inline(F.arrays_zip("truth", "prob")))
+PAIR_KEYS = ("id", "run_id")
 
 
-def pair_stats(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
+def _pixels(pairs: DataFrame, keys=PAIR_KEYS) -> DataFrame:
+    return pairs.select(*keys, F.inline(F.arrays_zip("truth", "prob")))
+
+
+def pair_stats(pairs: DataFrame, threshold: float = 0.5, keys=PAIR_KEYS) -> DataFrame:
     """Per aligned pair at one threshold: confusion counts and pixel-level sums.
 
     Columns: ``run_id, id, n, t_area, p_area, inter, tp, fp, fn, tn, valid, correct, loss``
     where ``valid`` counts non-NaN pixels, ``correct`` non-NaN pixels whose rounded probability
     (``> 0.5``) equals the truth, and ``loss`` sums clipped binary cross-entropy over them.
+    ``keys`` identify a pair (``id`` first, so the grouping reuses the ``id`` partitioning).
     """
-    px = _pixels(pairs)
+    px = _pixels(pairs, keys)
     y = F.col("truth")
     q = F.col("prob")
     pred = predicted(q, threshold)
     ok = ~F.isnan(q)
     clipped = F.least(F.greatest(q, F.lit(EPS)), F.lit(1.0 - EPS))
     loss = -(y * F.log(clipped) + (1 - y) * F.log(1 - clipped))
-    g = px.groupBy("id", "run_id").agg(
+    g = px.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(y).alias("t_area"),
         F.sum(pred).alias("p_area"),
@@ -115,7 +119,7 @@ def pair_stats(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
     n = F.col("n")
     return g.select(
-        "run_id", "id",
+        *[k for k in ("run_id", "id") if k in keys], *[k for k in keys if k not in ("run_id", "id")],
         n.cast("long").alias("n"),
         F.col("t_area").cast("long").alias("t_area"),
         F.col("p_area").cast("long").alias("p_area"),

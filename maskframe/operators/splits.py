@@ -10,8 +10,6 @@ about ``n / 65536`` rows each.  A hot class is thus spread over many small group
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,6 +125,3 @@ def epoch_batches(rows: DataFrame, epochs: int = 200, batch_size: int = 32, seed
     batch = F.floor((F.col("rank") - 1) / F.lit(batch_size)).cast("int")
     return r.select(F.col("epoch").cast("int"), "id", "variant", batch.alias("batch"))
 
-
-def holdout_size(n: int, fraction: float) -> int:
-    return int(math.ceil(n * fraction))

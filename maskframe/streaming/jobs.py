@@ -146,11 +146,8 @@ def map_scores(maps: DataFrame, samples: DataFrame, threshold: float = 0.5) -> D
     j = rows.join(truth, "id")
     pairs = j.select("run_id", "id", "h1", "h2", F.col("_th").alias("height"), F.col("_tw").alias("width"),
                      "truth", resize(F.col("probs"), "height", "width", "_th", "_tw").alias("prob"))
-    keyed = pairs.withColumn("run_id", F.struct("run_id", "h1", "h2")).drop("h1", "h2")
-    stats = scoring.with_image_scores(scoring.pair_stats(keyed, threshold))
-    # ``pair_stats`` groups by (id, run_id); the map hash rides along inside the run key.
-    return stats.select(F.col("run_id.run_id").alias("run_id"), "id", F.col("run_id.h1").alias("h1"),
-                        F.col("run_id.h2").alias("h2"), "matched_compat", "matched_standard")
+    stats = scoring.with_image_scores(scoring.pair_stats(pairs, threshold, keys=("id", "run_id", "h1", "h2")))
+    return stats.select("run_id", "id", "h1", "h2", "matched_compat", "matched_standard")
 
 
 def merge_map_batch(batch: DataFrame, samples: DataFrame, maps_path: str, table_path_: str,
