@@ -102,6 +102,20 @@ def threshold_sweep(spark: SparkSession, root: str, run: int | None = None) -> D
     return sweep(Lake(spark, root), run).select("run_id", "mode", "k", "threshold", "score")
 
 
+def threshold_sweep_by_class(spark: SparkSession, root: str, run: int | None = None) -> DataFrame:
+    """Per run, truth coverage class and k: images and mean compat score at ``t_k``.
+
+    Shows which coverage classes pull the tuned threshold up or down; reuses the one-pass sweep.
+    """
+    st = scoring.with_image_scores(scoring.sweep_stats(Lake(spark, root).aligned_pairs(run)))
+    cls = raster.coverage_class(F.col("t_area"), F.col("n"))
+    g = st.withColumn("coverage_class", cls).groupBy("run_id", "coverage_class", "k").agg(
+        F.count(F.lit(1)).alias("images"), F.sum("matched_compat").alias("_m"))
+    return g.select("run_id", F.col("coverage_class").cast("int"), F.col("k").cast("int"),
+                    scoring.grid_threshold(F.col("k")).alias("threshold"), F.col("images").cast("long"),
+                    (F.col("_m") / (F.col("images") * 10.0)).alias("score"))
+
+
 def tune_threshold(spark: SparkSession, root: str, run: int | None = None, curve_out: str | None = None,
                    low: int = 9, high: int = 39) -> DataFrame:
     """Per run: the grid threshold in ``low..high`` with the best compat score (ties to smaller k).

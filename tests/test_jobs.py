@@ -204,3 +204,15 @@ def test_restarted_streams_neither_lose_nor_repeat(spark, sf001, tmp_folder):
     s1 = rows_of(streaming.stream_score_maps(spark, sf001, out=f"{tmp_folder}/sc"))
     s2 = rows_of(streaming.stream_score_maps(spark, sf001, out=f"{tmp_folder}/sc"))
     assert s1 == s2 == rows_of(evaluation.mean_score(spark, sf001))
+
+
+def test_sweep_by_class_adds_up_to_the_sweep(spark, sf01):
+    by_class = evaluation.threshold_sweep_by_class(spark, sf01).collect()
+    overall = {(r.run_id, r.k): r.score for r in evaluation.threshold_sweep(spark, sf01).collect()
+               if r.mode == "compat"}
+    totals = {}
+    for r in by_class:
+        n, s = totals.get((r.run_id, r.k), (0, 0.0))
+        totals[(r.run_id, r.k)] = (n + r.images, s + r.images * r.score)
+    assert set(totals) == set(overall)
+    assert all(s / n == pytest.approx(overall[key]) for key, (n, s) in totals.items())
