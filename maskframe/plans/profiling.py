@@ -70,6 +70,54 @@ def split_depths(spark: SparkSession, root: str) -> DataFrame:
     return train.unionByName(test)
 
 
+# Depth values per side, as the depth histogram and density read them (null depths left out).
+_SPLIT_DEPTHS_CTE = """
+d AS (SELECT trim(id) AS id, max(z) AS z FROM depths GROUP BY trim(id)),
+lab AS (SELECT DISTINCT trim(id) AS id FROM annotations),
+v AS (SELECT 'train' AS split, CAST(d.z AS DOUBLE) AS z FROM lab JOIN d USING (id) WHERE d.z IS NOT NULL
+      UNION ALL
+      SELECT 'test' AS split, CAST(d.z AS DOUBLE) AS z FROM d
+      WHERE d.id NOT IN (SELECT id FROM lab) AND d.z IS NOT NULL)
+"""
+
+DEPTH_HISTOGRAM_SQL = "-- Reference SQL for depth_histogram: Freedman-Diaconis bins per side, unit area.\n" + \
+    "WITH" + _SPLIT_DEPTHS_CTE + """,
+st AS (SELECT split, count(*) AS n, min(z) AS z0, max(z) AS z1,
+              quantile_cont(z, 0.25) AS q25, quantile_cont(z, 0.75) AS q75
+       FROM v GROUP BY split),
+b AS (SELECT split, n,
+             CASE WHEN z0 = z1 THEN z0 - 0.5 ELSE z0 END AS lo,
+             CASE WHEN z0 = z1 THEN z0 + 0.5 ELSE z1 END AS hi,
+             least(CASE WHEN n < 2 THEN 1
+                        WHEN q75 - q25 = 0 THEN CAST(floor(sqrt(n)) AS BIGINT)
+                        ELSE CAST(ceil((z1 - z0) / (2 * (q75 - q25) / pow(n, 1.0::DOUBLE / 3))) AS BIGINT)
+                   END, 50) AS nb
+      FROM st),
+e AS (SELECT split, n, nb, bin, lo + bin * ((hi - lo) / nb) AS low,
+             CASE WHEN bin + 1 >= nb THEN hi ELSE lo + (bin + 1) * ((hi - lo) / nb) END AS high
+      FROM (SELECT *, unnest(range(nb)) AS bin FROM b))
+SELECT e.split, CAST(e.bin AS INTEGER) AS bin, e.low, e.high, count(v.z) AS count,
+       count(v.z) / (e.n * (e.high - e.low)) AS density
+FROM e LEFT JOIN v ON v.split = e.split AND v.z >= e.low
+                      AND (v.z < e.high OR (e.bin = e.nb - 1 AND v.z <= e.high))
+GROUP BY e.split, e.bin, e.low, e.high, e.n
+"""
+
+DEPTH_DENSITY_SQL = "-- Reference SQL for depth_density: Gaussian kernel, Scott bandwidth, 100 points.\n" + \
+    "WITH" + _SPLIT_DEPTHS_CTE + """,
+st AS (SELECT split, count(*) AS n, min(z) AS z0, max(z) AS z1, stddev_samp(z) AS s
+       FROM v GROUP BY split HAVING count(*) >= 2),
+bw AS (SELECT split, n, s * pow(n, -0.2) AS b, z0, z1 FROM st WHERE s > 0),
+g AS (SELECT split, n, b, z0 - 3 * b AS x0, z1 + 3 * b AS x1, unnest(range(100)) AS point FROM bw),
+x AS (SELECT split, n, b, point,
+             CASE WHEN point = 99 THEN x1 ELSE x0 + point * ((x1 - x0) / 99) END AS x FROM g)
+SELECT x.split, CAST(x.point AS INTEGER) AS point, x.x,
+       sum(exp(-((x.x - v.z) / x.b) * ((x.x - v.z) / x.b) / 2) / (x.b * sqrt(2 * pi()))) / x.n AS density
+FROM x JOIN v USING (split)
+GROUP BY x.split, x.point, x.x, x.n, x.b
+"""
+
+
 def depth_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per split, a Freedman-Diaconis depth histogram scaled to unit area."""
     d = split_depths(spark, root).select("split", "z")
