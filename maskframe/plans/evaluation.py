@@ -203,8 +203,9 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     h = lake.table("run_history")
     valid = F.when(F.col("val_loss").isNull() | F.isnan("val_loss"), None).otherwise(F.col("val_loss"))
     hist = h.groupBy("run_id").agg(F.count_distinct("epoch").alias("epochs"), F.min(valid).alias("best_val_loss"))
+    # Usable maps are already one row per (run_id, id), so a plain count needs no distinct step.
     maps = predictions.usable_maps(lake.table("prob_maps")).groupBy("run_id").agg(
-        F.count_distinct("id").alias("maps"))
+        F.count(F.lit(1)).alias("maps"))
     scored = lake.table("image_scores").where(F.col("prob").isNotNull()).groupBy("run_id").agg(
         F.count_distinct("id", "variant").alias("scored"))
     out = runs.join(hist, "run_id", "left").join(maps, "run_id", "left").join(scored, "run_id", "left")
