@@ -4,10 +4,13 @@ The labelled set is every trimmed ``annotations.id``.  A labelled id becomes a s
 train image and mask both decode, the mask holds only 0 and the format maximum, and both are
 101x101.  Test ids are depth ids with no annotation row at all.
 
-Plan shape: the file listing is semi-joined to the (narrow) id list *before* any PNG is decoded,
-so only needed files are inflated, and both sides of the image/mask join come out of that
-exchange hash-partitioned by ``id`` — the join itself adds no shuffle, and the sample table
-stays partitioned by ``id`` for the joins that follow (depth, probability maps).
+Plan shape: files are decoded where they are read (path predicates prune the listing first, so
+only images and masks of the wanted split are inflated) and raw bytes never cross the network.
+Decoding hides the ``id`` partitioning from the planner, so a shuffle of decoded rasters by ``id``
+is unavoidable for the image/mask join; every other restriction (labelled ids, depth, and later
+the probability maps) is a join on ``id`` that reuses that one exchange.  Filtering files by id
+*before* decoding would add a second, full shuffle of the raw bytes just to skip the few files
+outside the id list.
 """
 
 from __future__ import annotations
@@ -22,19 +25,15 @@ from maskframe.sources.tables import depth_by_id, labelled_ids
 SIZE = 101
 
 
-def decoded_images(image_files: DataFrame, split: str | None = None, ids: DataFrame | None = None) -> DataFrame:
+def decoded_images(image_files: DataFrame, split: str | None = None) -> DataFrame:
     """Decoded image files (not masks): ``id, split, path, ok, height, width, maxval, grey``."""
     f = fl.png_files(image_files, split=split, kind="image").select("path", "id", "split", "content")
-    if ids is not None:
-        f = f.join(ids, "id", "left_semi")
     return fl.decoded(f)
 
 
-def decoded_masks(image_files: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+def decoded_masks(image_files: DataFrame) -> DataFrame:
     """Decoded train mask files with a ``binary`` flag: ``id, path, ok, height, width, maxval, grey, binary``."""
     f = fl.png_files(image_files, split="train", kind="mask").select("path", "id", "content")
-    if ids is not None:
-        f = f.join(ids, "id", "left_semi")
     d = fl.decoded(f)
     return d.withColumn("binary", F.col("ok") & raster.is_binary("grey", "maxval"))
 
@@ -48,8 +47,8 @@ def training_samples(image_files: DataFrame, annotations: DataFrame, depths: Dat
     depth is missing.
     """
     ids = labelled_ids(annotations)
-    images = decoded_images(image_files, split="train", ids=ids).where("ok")
-    masks = decoded_masks(image_files, ids=ids).where("binary")
+    images = decoded_images(image_files, split="train").where("ok")
+    masks = decoded_masks(image_files).where("binary")
     img = images.select(
         "id",
         F.col("height"),
@@ -62,7 +61,8 @@ def training_samples(image_files: DataFrame, annotations: DataFrame, depths: Dat
         F.col("width").alias("_mw"),
         raster.to_mask("grey", "maxval").alias("mask"),
     )
-    both = img.join(msk, "id").where((F.col("height") == F.col("_mh")) & (F.col("width") == F.col("_mw")))
+    both = img.join(msk, "id").join(ids, "id", "left_semi")
+    both = both.where((F.col("height") == F.col("_mh")) & (F.col("width") == F.col("_mw")))
     if size is not None:
         both = both.where((F.col("height") == size) & (F.col("width") == size))
     both = both.join(depth_by_id(depths), "id", "left")
@@ -78,7 +78,7 @@ def test_samples(image_files: DataFrame, annotations: DataFrame, depths: DataFra
                  size: int | None = SIZE) -> DataFrame:
     """The test table: ``id, z, height, width, image`` for test ids whose image decodes at size."""
     ids = test_ids(annotations, depths)
-    images = decoded_images(image_files, split="test", ids=ids.select("id")).where("ok")
+    images = decoded_images(image_files, split="test").where("ok")
     if size is not None:
         images = images.where((F.col("height") == size) & (F.col("width") == size))
     out = images.select("id", "height", "width", raster.scale("grey", "maxval").alias("image"))
@@ -94,9 +94,9 @@ def normalized_images(image_files: DataFrame) -> DataFrame:
 def image_mask_pairing(image_files: DataFrame, annotations: DataFrame) -> DataFrame:
     """Per labelled id: whether its image and mask exist and decode, and their sizes."""
     ids = labelled_ids(annotations)
-    images = decoded_images(image_files, split="train", ids=ids).where("ok").select(
+    images = decoded_images(image_files, split="train").where("ok").select(
         "id", F.col("height").alias("image_height"), F.col("width").alias("image_width"))
-    masks = decoded_masks(image_files, ids=ids).where("binary").select(
+    masks = decoded_masks(image_files).where("binary").select(
         "id", F.col("height").alias("mask_height"), F.col("width").alias("mask_width"))
     # A name can only repeat under nested folders; keep one decoded file per id and role.
     images = images.groupBy("id").agg(F.min("image_height").alias("image_height"),
