@@ -87,30 +87,41 @@ def random_split(samples: DataFrame, seed: int = 0, fraction: float = 0.2) -> Da
     return r.select("id", split.alias("split"))
 
 
-def tail_holdout(samples: DataFrame, order: str = "id", fraction: float = 0.1) -> DataFrame:
-    """``id, position, split``: rows by ``order`` ascending; the first ``floor(n * (1 - fraction))``
-    are ``train``, the rest ``valid``.  Positions are exact global ranks.
+def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """Adds ``name``: each row's exact 1-based position in ``order`` (a list of sort columns, which
+    must give a total order).
 
-    The order key's position is found with a range partitioning: per-partition counts (one row per
-    partition) give offsets, so no task sees more than its range.
+    Rows are range-partitioned by the order, so every task sorts only its own range; per-partition
+    counts (one row per partition) give the offsets.  No task sees more than its range, however
+    many rows there are.
     """
-    ids = samples.select("id", F.col(order).alias("_order")) if order != "id" else samples.select(
-        "id", F.col("id").alias("_order"))
-    parts = ids.repartitionByRange("_order", "id").withColumn("_part", F.spark_partition_id())
-    # Both branches below must see the same range boundaries; a reliable checkpoint pins them.
-    work_dir(ids.sparkSession)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    parts = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
+    # Counting and numbering must see the same range boundaries; a reliable checkpoint pins them.
+    work_dir(df.sparkSession)
     parts = parts.checkpoint(eager=True)
     counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    total = counts.agg(F.sum("_cnt").alias("_n"))
-    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy("_order", "id")))
+    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
     out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    out = out.withColumn("_one", F.lit(0)).join(F.broadcast(total.withColumn("_one", F.lit(0))), "_one")
-    position = (F.col("_offset") + F.col("_local")).cast("long")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_part", "_local", "_offset")
+
+
+def tail_holdout(samples: DataFrame, order: str = "id", fraction: float = 0.1) -> DataFrame:
+    """``id, position, split``: rows by ``order`` ascending; the first ``floor(n * (1 - fraction))``
+    are ``train``, the rest ``valid``.  Positions are exact global ranks (see ``positions``).
+    """
+    ids = samples.select("id", F.col(order).alias("_order")) if order != "id" else samples.select(
+        "id", F.col("id").alias("_order"))
+    ranked_rows = positions(ids, ["_order", "id"])
+    total = ranked_rows.agg(F.count(F.lit(1)).alias("_n"))
+    out = ranked_rows.withColumn("_one", F.lit(0)).join(
+        F.broadcast(total.withColumn("_one", F.lit(0))), "_one")
     cut = F.floor(F.col("_n").cast("double") * F.lit(1.0 - fraction))
-    split = F.when(position <= cut, "train").otherwise("valid")
-    return out.select("id", position.alias("position"), split.alias("split"))
+    split = F.when(F.col("position") <= cut, "train").otherwise("valid")
+    return out.select("id", "position", split.alias("split"))
 
 
 def epoch_batches(rows: DataFrame, epochs: int = 200, batch_size: int = 32, seed: int = 0) -> DataFrame:

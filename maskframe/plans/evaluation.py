@@ -7,11 +7,11 @@ reduced to scalars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskframe.functions import raster
-from maskframe.operators import predictions, scoring
+from maskframe.operators import predictions, scoring, splits
 from maskframe.plans.lake import Lake
 from maskframe.sources import sinks
 
@@ -133,10 +133,9 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     tuned = scoring.best_threshold(sweep(lake))
     names = lake.table("runs").select("run_id", F.lower(F.trim("model")).alias("model"))
     j = tuned.join(names, "run_id", "left")
-    # One row per run: the ranking window covers the (small) set of runs, never images.
-    w = Window.orderBy(F.desc("score"), F.desc("images"), F.asc("run_id"))
-    return j.select(F.row_number().over(w).cast("int").alias("rank"), "run_id", "model", "score",
-                    "threshold", "images")
+    # Runs grow with the data, so ranks come from range-partitioned positions, not one window.
+    ranked_runs = splits.positions(j, [F.desc("score"), F.desc("images"), F.asc("run_id")], "rank")
+    return ranked_runs.select(F.col("rank").cast("int"), "run_id", "model", "score", "threshold", "images")
 
 
 def prediction_preview(spark: SparkSession, root: str, run: int = 1, threshold: float = 0.5,

@@ -89,3 +89,12 @@ def test_presence_report_example(spark):
     assert (rep["0"].precision, rep["0"].recall, rep["0"].f1) == pytest.approx((1 / 3, 1 / 2, 2 / 5))
     assert rep["weighted avg"].support == 6
     assert presence.accuracy(scored).first().accuracy == pytest.approx(0.5)
+
+
+def test_positions_follow_a_mixed_order_with_a_hot_value(spark):
+    # A third of the rows share one score; the second key breaks the ties; one score is null.
+    rows = [(i, 0.5 if i % 3 == 0 else (None if i == 7 else float(i % 11))) for i in range(60)]
+    df = spark.createDataFrame(rows, "k long, score double").repartition(5)
+    got = {r.k: r.position for r in splits.positions(df, [F.desc("score"), F.asc("k")]).collect()}
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))  # desc puts nulls last
+    assert [got[k] for k, _ in want] == list(range(1, 61))
