@@ -96,9 +96,12 @@ def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     many rows there are.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    work_dir(df.sparkSession)
+    # Range bounds are sampled in a pass of their own; materialising the input first keeps that pass
+    # from recomputing an expensive upstream plan.  Keep ``df`` narrow: it is written once.
+    df = df.checkpoint(eager=True)
     parts = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
     # Counting and numbering must see the same range boundaries; a reliable checkpoint pins them.
-    work_dir(df.sparkSession)
     parts = parts.checkpoint(eager=True)
     counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
