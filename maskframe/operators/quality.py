@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskframe.functions import raster
 from maskframe.sources import files as fl
 from maskframe.sources.tables import labelled_ids
 
@@ -23,8 +22,7 @@ def file_issues(image_files: DataFrame, annotations: DataFrame, depths: DataFram
     not_image = roles.where(~has_role).select(F.col("path").alias("subject"), F.lit("not_image").alias("issue"))
 
     pngs = roles.where(F.col("name").endswith(".png")).select("path", "id", "split", "kind", "content")
-    dec = fl.decoded(pngs)
-    dec = dec.withColumn("_binary", F.col("ok") & raster.is_binary("grey", "maxval")).drop("grey")
+    dec = fl.decoded_status(pngs).withColumnRenamed("binary", "_binary")
     role = F.col("kind").isNotNull()
     checks = F.array(
         F.when(~F.col("ok"), F.lit("undecodable")),

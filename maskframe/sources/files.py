@@ -68,3 +68,8 @@ def decoded(files: DataFrame) -> DataFrame:
     ``grey`` holds integer sample values on the file's scale (0..maxval), row-major.
     """
     return png.decode_frame(files, "content")
+
+
+def decoded_status(files: DataFrame) -> DataFrame:
+    """Decodes ``content`` into ``ok, height, width, maxval, binary`` only, for validation."""
+    return png.status_frame(files, "content")

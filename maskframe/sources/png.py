@@ -260,3 +260,35 @@ def decode_frame(df: DataFrame, content: str = "content") -> DataFrame:
             yield out
 
     return df.mapInPandas(run, schema)
+
+
+def status_frame(df: DataFrame, content: str = "content") -> DataFrame:
+    """Replaces the bytes column by ``ok, height, width, maxval, binary`` without returning pixels.
+
+    For validation, which needs only whether a file decodes, its size and whether every sample is
+    0 or the format maximum: the pixel arrays stay in the Python worker instead of crossing back
+    to the JVM only to be dropped.
+    """
+    keep = [f for f in df.schema.fields if f.name != content]
+    schema = T.StructType(keep + [
+        T.StructField("ok", T.BooleanType(), False),
+        T.StructField("height", T.IntegerType(), True),
+        T.StructField("width", T.IntegerType(), True),
+        T.StructField("maxval", T.IntegerType(), True),
+        T.StructField("binary", T.BooleanType(), False),
+    ])
+    names = [f.name for f in keep]
+
+    def run(batches):
+        for pdf in batches:
+            dec = _decode_series(pdf[content])
+            out = pdf[names].reset_index(drop=True)
+            out["ok"] = dec["ok"].to_numpy()
+            out["height"] = dec["height"]
+            out["width"] = dec["width"]
+            out["maxval"] = dec["maxval"]
+            out["binary"] = [bool(ok) and bool(np.all((px == 0) | (px == m)))
+                             for ok, px, m in zip(dec["ok"], dec["pixels"], dec["maxval"])]
+            yield out
+
+    return df.mapInPandas(run, schema)
