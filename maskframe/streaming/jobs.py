@@ -237,7 +237,9 @@ def ingest_increment(spark: SparkSession, files: DataFrame, annotations: DataFra
         if _exists(spark, path):
             arrived = arrived.join(spark.read.parquet(path).select("path"), "path", "left_anti")
     ids = labelled_ids(annotations)
-    dec = fl.decoded(arrived.join(ids, "id", "left_semi"))
+    # Files are decoded as they arrive; the labelled-id restriction is applied to samples below, so
+    # it needs no join on the raw bytes, and a file labelled later is already decoded.
+    dec = fl.decoded(arrived)
     # Decoding is the expensive step: keep this run's decoded files once for both outputs.
     dec = dec.withColumn("_good", F.coalesce(
         F.col("ok") & ((F.col("kind") == "image") | raster.is_binary("grey", "maxval"))
@@ -252,7 +254,8 @@ def ingest_increment(spark: SparkSession, files: DataFrame, annotations: DataFra
         "id", "height", "width", raster.scale("grey", "maxval").alias("image"))
     msk = stored.where(F.col("kind") == "mask").select(
         "id", F.col("height").alias("_mh"), F.col("width").alias("_mw"), raster.to_mask("grey", "maxval").alias("mask"))
-    both = img.join(msk, "id").where((F.col("height") == F.col("_mh")) & (F.col("width") == F.col("_mw")))
+    both = img.join(msk, "id").join(ids, "id", "left_semi")
+    both = both.where((F.col("height") == F.col("_mh")) & (F.col("width") == F.col("_mw")))
     rows = both.join(depth_by_id(depths), "id", "left").select("id", "z", "height", "width", "image", "mask")
     _append_new(rows, samples_path, ["id"])
 
