@@ -119,15 +119,16 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: one row per document and pass with the words taken, in order.
 
     A document whose words are all taken keeps its text as it is; otherwise its taken words are joined
-    by single spaces.  Repeats (``pass`` 1) keep the id.  All columns of ``docs`` are returned.
+    by single spaces.  Repeats (``pass`` 1) keep the id.  Rows equal in id, source and text count once in
+    the targets and are taken alike.  All columns of ``docs`` are returned.
     """
-    rows = sized(docs)
-    placed, spans = mix(rows.select("doc_id", "source", "size"))
+    rows = sized(docs).withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    placed, spans = mix(rows.select("_row", "doc_id", "source", "size").dropDuplicates(["_row"]))
     parts = spans.groupBy("source_no", "origin", "pass").agg(
         F.sum("length").alias("_taken"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_parts"))
-    parts = placed.where("size > 0").join(parts, ["source_no", "origin"]).select("doc_id", "_taken", "_parts")
+    parts = placed.where("size > 0").join(parts, ["source_no", "origin"]).select("_row", "_taken", "_parts")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     some = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
         "_parts", lambda p: F.slice(w, (p["start"] + 1).cast("int"), p["length"].cast("int")))), " "))[0]
     text = F.when(F.col("_taken") == F.col("size"), F.col("text")).otherwise(some)
-    return rows.join(parts, "doc_id").withColumn("text", text).select(*docs.columns)
+    return rows.join(parts, "_row").withColumn("text", text).select(*docs.columns)

@@ -57,11 +57,11 @@ def test_spans_fill_shards_and_documents(spark):
 
 
 def test_mixed_documents_hold_their_own_words(spark):
-    docs = spark.createDataFrame([(i, f"s{i % 4}", f"l{i % 2}", "  ".join(f"{i}.{j}" for j in range(300))) for i in range(60)],
-                                 "doc_id long, source string, lang string, text string")
+    rows = [(i or None, f"s{i % 4}", f"l{i % 2}", "  ".join(f"{i}.{j}" for j in range(300))) for i in range(60)]
+    docs = spark.createDataFrame([*rows, rows[5], (99, None, None, None)], "doc_id long, source string, lang string, text string")
     texts = {r.doc_id: r.text for r in docs.collect()}
     mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and {None, 1, 2} <= {r.doc_id for r in mixed.collect()}
     for r in mixed.collect():
         own = r.text.split()
         assert r.text == texts[r.doc_id] or (own and own == [w for w in texts[r.doc_id].split() if w in set(own)])
