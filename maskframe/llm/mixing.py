@@ -93,7 +93,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     start = F.greatest(F.col("_block") * block - F.col("origin"), F.lit(0))
     end = F.least((F.col("_block") + 1) * block - F.col("origin"), F.col("size"))
     cut = cut.select("source_no", "_block", "origin", start.alias("start"), (end - start).alias("length"))
-    spans = cut.join(draws, ["source_no", "_block"]).select(
+    # Draws come from a small table but grow with the data: without the hint they would be broadcast.
+    spans = cut.join(draws.hint("merge"), ["source_no", "_block"]).select(
         F.expr(f"_place div {SHARD_BLOCKS}").alias("shard"), (F.col("_place") % SHARD_BLOCKS).alias("slot"),
         "source_no", "origin", "pass", "start", "length")
     return placed, spans
