@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskframe.llm.corpus import table
+from maskframe.llm.corpus import table, written
 from maskframe.llm.tokens import balanced
 
 #: Pages of one host that are compared with each other; larger hosts are split by a hash of the page.
@@ -165,9 +165,12 @@ def extract(pages: DataFrame, length: int = 6, distinct: int = 3, cell_pages: in
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select("page_id", "url", host.alias("_host"), F.coalesce("html", F.lit("")).alias("text"))
-    sizes = rows.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / cell_pages).alias("_cells"))
-    cell = F.pmod(F.xxhash64("page_id", "url"), F.col("_cells"))
-    rows = rows.join(sizes, "_host").select("page_id", "url", "text", "_host", cell.alias("_cell"))
+    sizes = rows.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / cell_pages).alias("_cells")).where("_cells > 1")
+    # Written first, so that Spark knows its size and moves the pages once, if it is small.
+    rows = rows.join(written(sizes, "large_hosts"), "_host", "left")
+    # One key for host and cell: the pages of a large host must not stay together.
+    cell = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("_cells", F.lit(1)))
+    rows = rows.select("page_id", "url", "text", F.concat_ws("/", "_host", cell.cast("string")).alias("_cell"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A cell of very long pages is handled in parts, to bound memory.
@@ -176,7 +179,7 @@ def extract(pages: DataFrame, length: int = 6, distinct: int = 3, cell_pages: in
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     schema = rows.select("page_id", "url", "text").schema
-    return rows.groupBy("_host", "_cell").applyInArrow(clean, schema)
+    return rows.groupBy("_cell").applyInArrow(clean, schema)
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
