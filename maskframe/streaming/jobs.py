@@ -33,18 +33,27 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(root, name)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Spark uses for ``path``, and the path in its terms."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return fs.exists(jpath)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _file_system(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def _append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
     """Appends the rows of ``batch`` whose ``keys`` are not stored at ``path`` yet (idempotent)."""
     spark = batch.sparkSession
@@ -94,7 +103,7 @@ def stream_ingest_images(spark: SparkSession, root: str, out: str | None = None,
     """Decodes image and mask files as a stream into a Parquet table; returns the table."""
     out = out or scratch_path(spark, "decoded_files")
     checkpoint = checkpoint or out + "_checkpoint"
-    q = (decode_stream(stream_table(spark, root, "image_files", max_files=1))
+    q = (decode_stream(stream_table(spark, root, "image_files"))
          .writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out))
     q.awaitTermination()
