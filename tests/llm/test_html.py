@@ -21,6 +21,11 @@ def test_regions_and_references():
     assert html.blocks("<a href='>'>x</a> y") == [(html.OPEN, "x y")]
 
 
+def test_an_empty_icon_does_not_swallow_what_follows():
+    for icon in ('<svg class="i"/>', "<SVG a='>' />", '<svg class="i"/><svg><path d="M0"/><text>icon</text></svg>', "<svg><title>icon</title></svg>"):
+        assert html.blocks(f"<p>a</p>{icon}<p>rest of the article</p>") == [(html.OPEN, "a"), (html.OPEN, "rest of the article")]
+
+
 def test_recurring_runs_match_a_direct_search():
     rng = np.random.default_rng(3)
     owner = np.sort(rng.integers(0, 12, 400))
