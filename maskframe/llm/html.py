@@ -3,7 +3,8 @@
 A page is read as blocks of text.  Markup puts a block inside the article, inside a region that is never
 main text (menus, footers, forms, adverts, comments and so on), or leaves it open.  The word streams of a
 host's pages are concatenated and their suffixes sorted; runs that recur on several distinct pages
-are boilerplate.  Pages that mark no article keep their open blocks without those runs.
+are boilerplate.  A large host is compared in cells, whose page counts of each run are added up.
+Pages that mark no article keep their open blocks without those runs.
 """
 
 from __future__ import annotations
@@ -17,12 +18,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from maskframe.llm.corpus import table, written
 from maskframe.llm.tokens import balanced
 
-#: Pages of one host that are compared with each other; larger hosts are split by a hash of the page.
+#: Pages of one host, and bytes of their text outside articles, that one task compares; larger hosts are
+#: dealt over several tasks.
 CELL_PAGES = 250
+CELL_BYTES = 16 << 20
+BLOCKS = pa.list_(pa.struct([("region", pa.int32()), ("text", pa.string())]))
+#: Odd, so that it has an inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -129,58 +136,118 @@ def recurring(words: np.ndarray, owner: np.ndarray, length: int, pages: int) ->
     whole[:last + 1] = owner[:last + 1] == owner[length - 1:]
     seen = np.unique(rank[whole] * (int(owner.max()) + 1) + owner[whole]) // (int(owner.max()) + 1)
     starts = np.flatnonzero(whole & (np.bincount(seen, minlength=n)[rank] >= pages))
-    edge = np.zeros(n + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + length, -1)
+    return covered(starts, starts + length, n)
+
+
+def covered(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Marks which of ``n`` words lie in one of the runs."""
+    edge = np.bincount(begin, minlength=n + 1) - np.bincount(end, minlength=n + 1)
     return np.cumsum(edge[:-1]) > 0
 
 
-def main_texts(pages: list[list[tuple[int, str]]], length: int, distinct: int) -> list[str]:
-    """The main text of pages of one host, given as blocks."""
-    streams = [(p, b, w) for p, page in enumerate(pages) for b, (region, text) in enumerate(page)
-               if region != ARTICLE for w in text.split(" ")]
-    gone: dict[tuple[int, int], list[bool]] = {}
-    if streams:
-        owner, block, words = zip(*streams, strict=True)
-        covered = recurring(pd.factorize(np.array(words, object))[0], np.array(owner), length, distinct)
-        for p, b, c in zip(owner, block, covered.tolist(), strict=True):
-            gone.setdefault((p, b), []).append(c)
-    out = []
-    for p, page in enumerate(pages):
-        kept = [text for region, text in page if region == ARTICLE]
-        if not kept:
-            still = [(text, gone[p, b]) for b, (region, text) in enumerate(page) if region == OPEN]
-            unique = [" ".join(w for w, c in zip(text.split(" "), covers, strict=True) if not c) for text, covers in still]
-            # A page that recurs as a whole is a copy, not boilerplate.
-            kept = [text for text in unique if text] or [text for text, _ in still]
-        out.append("\n".join(kept))
-    return out
+class Streams:
+    """The words outside articles of some pages of one host, one page after the other."""
+
+    def __init__(self, pages: list[list[tuple[int, str]]]):
+        texts = [(p, region, text.split(" ")) for p, page in enumerate(pages) for region, text in page]
+        self.blocks = [(p, region) for p, region, _ in texts]
+        self.words = np.array([w for _, _, words in texts for w in words], object)
+        #: Block ``i`` is the words ``ends[i]`` to ``ends[i + 1]``.
+        self.ends = np.cumsum([0, *(len(words) for _, _, words in texts)])
+        self.owner = np.repeat(np.array([p for p, _ in self.blocks], np.int64), np.diff(self.ends))
+        self.codes, distinct = pd.factorize(self.words)
+        hashes = pd.util.hash_array(distinct, categorize=False)[self.codes] if len(distinct) else np.zeros(0, np.uint64)
+        self._powers, self._inverse = (np.cumprod(np.array([1] + [x] * len(hashes), np.uint64)) for x in (BASE, pow(BASE, -1, 2**64)))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self._powers[:-1], dtype=np.uint64)])
+
+    def labels(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of runs of words that are equal for equal runs, on any machine."""
+        return ((self._sums[end] - self._sums[begin]) * self._inverse[begin]).view(np.int64)
+
+    def runs(self, length: int) -> np.ndarray:
+        """Where the runs of ``length`` words begin that end within their page."""
+        last = max(0, len(self.words) - length + 1)
+        return np.flatnonzero(self.owner[:last] == self.owner[length - 1:])
+
+
+def page_counts(streams: Streams, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of all distinct runs and the number of pages that have each."""
+    begin = streams.runs(length)
+    found = pd.DataFrame({"run": streams.labels(begin, begin + length), "page": streams.owner[begin]}).drop_duplicates()
+    counts = found["run"].value_counts(sort=False)
+    return counts.index.to_numpy(np.int64), counts.to_numpy(np.int64)
+
+
+def open_texts(streams: Streams, length: int, distinct: int, known: np.ndarray) -> dict[int, str]:
+    """The open blocks of each page that has some, without boilerplate: runs on ``distinct`` of these
+    pages and those whose label is ``known`` to recur on the host."""
+    gone = recurring(streams.codes, streams.owner, length, distinct)
+    if len(known):
+        begin = streams.runs(length)
+        begin = begin[np.isin(streams.labels(begin, begin + length), known)]
+        gone |= covered(begin, begin + length, len(gone))
+    still: dict[int, list[tuple[str, str]]] = {}
+    for (page, region), begin, end in zip(streams.blocks, streams.ends[:-1].tolist(), streams.ends[1:].tolist(), strict=True):
+        if region == OPEN:
+            words = streams.words[begin:end]
+            still.setdefault(page, []).append((" ".join(words), " ".join(words[~gone[begin:end]])))
+    # A page that recurs as a whole is a copy, not boilerplate.
+    return {p: "\n".join([new for _, new in texts if new] or [old for old, _ in texts]) for p, texts in still.items()}
+
+
+def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parses pages: ``text`` becomes the article, or null if other blocks must be judged first."""
+    for batch in balanced(batches):
+        pages = [blocks(x) for x in batch["text"].to_pylist()]
+        rest = [[{"region": region, "text": text} for region, text in page if region != ARTICLE] for page in pages]
+        texts = ["\n".join(text for region, text in page if region == ARTICLE) for page in pages]
+        texts = [text or (None if any(b["region"] == OPEN for b in others) else "") for text, others in zip(texts, rest, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], pa.array(texts, pa.string()), pa.array(rest, BLOCKS)],
+                                         ["page_id", "url", "host", "text", "blocks"])
 
 
 def extract(pages: DataFrame, length: int = 6, distinct: int = 3, cell_pages: int = CELL_PAGES) -> DataFrame:
     """``page_id, url, text`` of every row of ``pages`` (``page_id, url, html``).
 
     Blocks are joined by one newline.  Runs of ``length`` words on ``distinct`` pages of a host count as
-    boilerplate.  A null or empty page has an empty text; pages without a host are compared with each
-    other; null and repeated ids are rows like others.  Other columns are ignored.
+    boilerplate, however many pages the host has.  A null or empty page has an empty text; pages without a
+    host are compared with each other; null and repeated ids are rows like others.  Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select("page_id", "url", host.alias("_host"), F.coalesce("html", F.lit("")).alias("text"))
-    sizes = rows.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / cell_pages).alias("_cells")).where("_cells > 1")
-    # Written first, so that Spark knows its size and moves the pages once, if it is small.
-    rows = rows.join(written(sizes, "large_hosts"), "_host", "left")
-    # One key for host and cell: the pages of a large host must not stay together.
-    cell = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("_cells", F.lit(1)))
-    rows = rows.select("page_id", "url", "text", F.concat_ws("/", "_host", cell.cast("string")).alias("_cell"))
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A cell of very long pages is handled in parts, to bound memory.
-        for batch in balanced(batches):
-            texts = main_texts([blocks(x) for x in batch["text"].to_pylist()], length, distinct)
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    schema = rows.select("page_id", "url", "text").schema
-    return rows.groupBy("_cell").applyInArrow(clean, schema)
+    rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("text"))
+    schema = StructType(rows.schema.fields[:3] + StructType.fromDDL("text string, blocks array<struct<region:int,text:string>>").fields)
+    parsed = written(rows.mapInArrow(read_pages, schema).withColumn("row", F.monotonically_increasing_id()), "page_blocks")
+
+    # Only hosts with a page that marks no article need their other blocks compared.
+    size = F.octet_length(F.array_join("blocks.text", " "))
+    cells = F.ceil(F.greatest(F.count(F.lit(1)) / cell_pages, F.sum(size) / CELL_BYTES, F.lit(1)))
+    hosts = written(parsed.groupBy("host").agg(cells.alias("cells"), F.bool_or(F.col("text").isNull()).alias("open")).where("open"), "open_hosts")
+    dealt = parsed.join(hosts, "host").withColumn("cell", F.pmod(F.xxhash64("row"), "cells"))
+
+    def count(group: pa.Table) -> pa.Table:
+        runs, counts = page_counts(Streams(_blocks(group)), length)
+        return pa.table({"host": pa.array([group["host"][0].as_py()] * len(runs), pa.string()), "cell": np.full(len(runs), group["cell"][0].as_py()),
+                         "run": runs, "pages": counts})
+
+    # A large host's cells see a part of its pages each, so their counts are added up.
+    counted = dealt.where("cells > 1").select("host", "cell", "blocks").groupBy("host", "cell")
+    counted = written(counted.applyInArrow(count, "host string, cell long, run long, pages long"), "host_runs")
+    common = counted.groupBy("host", "run").agg(F.sum("pages").alias("total")).where(F.col("total") >= distinct)
+    known = counted.join(common, ["host", "run"]).select("host", "cell", "run")
+
+    def clean(group: pa.Table, known: pa.Table) -> pa.Table:
+        texts = open_texts(Streams(_blocks(group)), length, distinct, known["run"].to_numpy())
+        own = [i for i, done in enumerate(group["done"].to_pylist()) if not done]
+        return group.select(["page_id", "url"]).take(pa.array(own, pa.int64())).append_column("text", pa.array([texts[i] for i in own], pa.string()))
+
+    asking = dealt.select("host", "cell", "page_id", "url", F.col("text").isNotNull().alias("done"), "blocks")
+    result = parsed.select("page_id", "url", "text")
+    judged = asking.groupBy("host", "cell").cogroup(known.groupBy("host", "cell")).applyInArrow(clean, result.schema)
+    return result.where("text is not null").unionByName(judged)
+
+
+def _blocks(group: pa.Table) -> list[list[tuple[int, str]]]:
+    return [[(b["region"], b["text"]) for b in page] for page in group["blocks"].to_pylist()]
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,17 @@ def test_boilerplate_of_a_host_is_removed(spark):
     assert got == {i: " ".join(f"w{i}.{k}" for k in range(20)) for i in range(9)} | {50: "", 51: "", None: "x"}
 
 
+def test_boilerplate_is_counted_over_the_whole_host(spark):
+    line = "subscribe now to get all our news by mail"
+    own = {i: " ".join(f"w{i}.{k}" for k in range(20)) for i in range(60)}
+    rows = [(i, f"http://a.org/{i}", f"<div>{own[i]}</div>" + f"<div>{line}</div>" * (i % 20 == 0)) for i in own]
+    rows += [(i, f"http://b.org/{i}", f"<div>{own[i]}</div><div>{line}</div>") for i in (0, 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = sorted([(f"http://a.org/{i}", own[i]) for i in own] + [(f"http://b.org/{i}", f"{own[i]}\n{line}") for i in (0, 1)])
+    for cell_pages in (250, 4, 1):
+        assert sorted((r.url, r.text) for r in html.extract(pages, cell_pages=cell_pages).collect()) == want
+
+
 def test_articles_of_the_page_table(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     got = {r.page_id: r for r in html.extract_pages(spark, sf001).collect()}
