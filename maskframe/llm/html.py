@@ -2,9 +2,10 @@
 
 A page is read as blocks of text.  Markup puts a block inside the article, inside a region that is never
 main text (menus, footers, forms, adverts, comments and so on), or leaves it open.  The word streams of a
-host's pages are concatenated and their suffixes sorted; runs that recur on several distinct pages
-are boilerplate.  A large host is compared in cells, whose page counts of each run are added up.
-Pages that mark no article keep their open blocks without those runs.
+host's pages are concatenated and their suffixes sorted; long runs that recur on several distinct pages
+are boilerplate, and so are whole blocks that do.  Shorter runs inside a paragraph are ordinary phrases.
+A large host is compared in cells, whose page counts of each run are added up.  Pages that mark no
+article keep their open blocks without boilerplate.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ CELL_BYTES = 16 << 20
 BLOCKS = pa.list_(pa.struct([("region", pa.int32()), ("text", pa.string())]))
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+#: Sets the labels of whole blocks apart from those of other runs.
+WHOLE = 0x2545F4914F6CDD1D
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -164,28 +167,54 @@ class Streams:
         """Hashes of runs of words that are equal for equal runs, on any machine."""
         return ((self._sums[end] - self._sums[begin]) * self._inverse[begin]).view(np.int64)
 
-    def runs(self, length: int) -> np.ndarray:
-        """Where the runs of ``length`` words begin that end within their page."""
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs of ``length`` words within one page begin and end."""
         last = max(0, len(self.words) - length + 1)
-        return np.flatnonzero(self.owner[:last] == self.owner[length - 1:])
+        begin = np.flatnonzero(self.owner[:last] == self.owner[length - 1:])
+        return begin, begin + length
+
+    def stretches(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whole blocks, each with as many of the next or the last ones as make ``least`` words."""
+        first, last = self.ends[:-1], self.ends[1:]
+        after = self.ends[np.minimum(np.searchsorted(self.ends, first + least), len(first))]
+        before = self.ends[np.maximum(np.searchsorted(self.ends, last - least, "right") - 1, 0)]
+        begin, end = np.concatenate([first, before]), np.concatenate([after, last])
+        good = (end - begin >= least) & (self.owner[begin] == self.owner[end - 1])
+        return begin[good], end[good]
+
+    def tails(self, least: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The last ``least`` to ``length - 1`` words of longer blocks."""
+        sizes = np.diff(self.ends)
+        ends = [self.ends[1:][sizes > k] for k in range(least, max(length, least + 1))]
+        return np.concatenate([e - k for k, e in enumerate(ends, least)]), np.concatenate(ends)
+
+
+def page_counts(labels: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct labels and the number of pages that have each."""
+    counts = pd.DataFrame({"run": labels, "page": pages}).drop_duplicates()["run"].value_counts(sort=False)
+    return counts.index.to_numpy(np.int64), counts.to_numpy(np.int64)
 
 
-def page_counts(streams: Streams, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The labels of all distinct runs and the number of pages that have each."""
-    begin = streams.runs(length)
-    found = pd.DataFrame({"run": streams.labels(begin, begin + length), "page": streams.owner[begin]}).drop_duplicates()
-    counts = found["run"].value_counts(sort=False)
-    return counts.index.to_numpy(np.int64), counts.to_numpy(np.int64)
+def run_counts(streams: Streams, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and page counts of long runs and whole blocks; 0 for ends of blocks, which may be whole
+    blocks elsewhere."""
+    runs, blocks_, tails = streams.runs(length), streams.stretches(least), streams.tails(least, length)
+    long = page_counts(streams.labels(*runs), streams.owner[runs[0]])
+    whole = page_counts(streams.labels(*blocks_) ^ WHOLE, streams.owner[blocks_[0]])
+    asked = np.setdiff1d(streams.labels(*tails) ^ WHOLE, whole[0])
+    return np.concatenate([long[0], whole[0], asked]), np.concatenate([long[1], whole[1], np.zeros(len(asked), np.int64)])
 
 
-def open_texts(streams: Streams, length: int, distinct: int, known: np.ndarray) -> dict[int, str]:
-    """The open blocks of each page that has some, without boilerplate: runs on ``distinct`` of these
-    pages and those whose label is ``known`` to recur on the host."""
+def open_texts(streams: Streams, length: int, distinct: int, least: int, known: np.ndarray) -> dict[int, str]:
+    """The open blocks of each page that has some, without boilerplate: what recurs on ``distinct`` of these
+    pages and what has a label that is ``known`` to recur on the host."""
     gone = recurring(streams.codes, streams.owner, length, distinct)
-    if len(known):
-        begin = streams.runs(length)
-        begin = begin[np.isin(streams.labels(begin, begin + length), known)]
-        gone |= covered(begin, begin + length, len(gone))
+    whole = streams.stretches(least)
+    labels, counts = page_counts(streams.labels(*whole) ^ WHOLE, streams.owner[whole[0]])
+    common = np.concatenate([known, labels[counts >= distinct]])
+    for (begin, end), kind in ((streams.runs(length), 0), (whole, WHOLE), (streams.tails(least, length), WHOLE)):
+        found = np.isin(streams.labels(begin, end) ^ kind, common if kind else known)
+        gone |= covered(begin[found], end[found], len(gone))
     still: dict[int, list[tuple[str, str]]] = {}
     for (page, region), begin, end in zip(streams.blocks, streams.ends[:-1].tolist(), streams.ends[1:].tolist(), strict=True):
         if region == OPEN:
@@ -206,12 +235,14 @@ def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["page_id", "url", "host", "text", "blocks"])
 
 
-def extract(pages: DataFrame, length: int = 6, distinct: int = 3, cell_pages: int = CELL_PAGES) -> DataFrame:
+def extract(pages: DataFrame, length: int = 20, distinct: int = 3, cell_pages: int = CELL_PAGES, least: int = 6) -> DataFrame:
     """``page_id, url, text`` of every row of ``pages`` (``page_id, url, html``).
 
-    Blocks are joined by one newline.  Runs of ``length`` words on ``distinct`` pages of a host count as
-    boilerplate, however many pages the host has.  A null or empty page has an empty text; pages without a
-    host are compared with each other; null and repeated ids are rows like others.  Other columns are ignored.
+    Blocks are joined by one newline.  Boilerplate is what recurs on ``distinct`` pages of a host, however
+    many it has: runs of ``length`` words, and whole blocks that have ``least`` words, alone or with their
+    neighbours; such a block is also cut from the end of a longer one.  A null or empty page has an empty
+    text; pages without a host are compared with each other; null and repeated ids are rows like others.
+    Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("text"))
@@ -225,7 +256,7 @@ def extract(pages: DataFrame, length: int = 6, distinct: int = 3, cell_pages: in
     dealt = parsed.join(hosts, "host").withColumn("cell", F.pmod(F.xxhash64("row"), "cells"))
 
     def count(group: pa.Table) -> pa.Table:
-        runs, counts = page_counts(Streams(_blocks(group)), length)
+        runs, counts = run_counts(Streams(_blocks(group)), length, least)
         return pa.table({"host": pa.array([group["host"][0].as_py()] * len(runs), pa.string()), "cell": np.full(len(runs), group["cell"][0].as_py()),
                          "run": runs, "pages": counts})
 
@@ -236,7 +267,7 @@ def extract(pages: DataFrame, length: int = 6, distinct: int = 3, cell_pages: in
     known = counted.join(common, ["host", "run"]).select("host", "cell", "run")
 
     def clean(group: pa.Table, known: pa.Table) -> pa.Table:
-        texts = open_texts(Streams(_blocks(group)), length, distinct, known["run"].to_numpy())
+        texts = open_texts(Streams(_blocks(group)), length, distinct, least, known["run"].to_numpy())
         own = [i for i, done in enumerate(group["done"].to_pylist()) if not done]
         return group.select(["page_id", "url"]).take(pa.array(own, pa.int64())).append_column("text", pa.array([texts[i] for i in own], pa.string()))
 

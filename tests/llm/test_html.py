@@ -62,6 +62,19 @@ def test_boilerplate_is_counted_over_the_whole_host(spark):
         assert sorted((r.url, r.text) for r in html.extract(pages, cell_pages=cell_pages).collect()) == want
 
 
+def test_phrases_that_articles_share_are_kept(spark):
+    phrase, notice = "at the end of the day it is what it is", " ".join(f"terms{k}" for k in range(25))
+    menu = "".join(f"<div>{x}</div>" for x in ("Home", "About us", "Contact", "News", "Shop"))
+    line = "subscribe now to get all our news by mail"
+    own = {i: [f"a{i} b{i} {phrase} c{i}", "Yes.", f"{phrase} d{i}", f"e{i} {phrase}"] for i in range(12)}
+    rows = [(i, f"http://a.org/{i}", menu + "".join(f"<p>{x}</p>" for x in own[i]) + f"<p>f{i} {notice} g{i}</p>"
+             + (f"<p>{line}</p>" if i < 4 else f"<p>h{i} {line}</p>")) for i in own]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {i: "\n".join([*texts, f"f{i} g{i}"] + [f"h{i}"] * (i >= 4)) for i, texts in own.items()}
+    for cell_pages in (250, 1):
+        assert {r.page_id: r.text for r in html.extract(pages, cell_pages=cell_pages).collect()} == want
+
+
 def test_articles_of_the_page_table(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     got = {r.page_id: r for r in html.extract_pages(spark, sf001).collect()}
