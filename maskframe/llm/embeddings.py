@@ -72,15 +72,26 @@ def similar_nodes(units: np.ndarray, layers: list[np.ndarray], queries: np.ndarr
 
 
 def audited(units: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float, recall: float, audits: int) -> list[np.ndarray]:
-    """``similar_nodes`` with beams wide enough for ``audits`` of the queries to find ``recall`` of their links."""
+    """``similar_nodes`` with beams wide enough for ``audits`` of the queries to find ``recall`` of their links.
+
+    Each of these queries counts alike, so that a large group does not hide what others miss; the match of
+    a vector with itself does not count.
+    """
     sample = np.unique(np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int))
-    truth = (queries[sample] @ units.T >= least).sum(1)
+    sims = queries[sample] @ units.T
+    links = sims >= least
+    for q, own, row in zip(queries[sample], links, sims, strict=True):
+        same = np.flatnonzero(row > 1 - 1e-9)
+        own[same] &= (units[same] != q).any(1)
+    linked = np.flatnonzero(links.any(1))
+    sample, links = sample[linked], links[linked]
     width = 24
-    while True:
+    while len(sample) and width < len(units):
         tried = similar_nodes(units, layers, queries[sample], least, width)
-        if sum(min(len(f), t) for f, t in zip(tried, truth.tolist(), strict=True)) >= recall * truth.sum() or width >= len(units):
-            return similar_nodes(units, layers, queries, least, width)
+        if np.mean([own[f].sum() / own.sum() for f, own in zip(tried, links, strict=True)]) >= recall:
+            break
         width *= 2
+    return similar_nodes(units, layers, queries, least, width)
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:

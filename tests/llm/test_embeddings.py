@@ -45,5 +45,19 @@ def test_recall_on_the_vector_table(spark, sf001):
     assert np.mean([got[i].component_id == label[i] for i in ids]) >= 0.99
 
 
+def test_a_large_group_does_not_hide_missed_links(monkeypatch):
+    rng = np.random.default_rng(4)
+    pairs = np.repeat(rng.normal(size=(200, 24)), 2, axis=0)
+    vectors = np.concatenate([np.repeat(rng.normal(size=(1, 24)), 600, axis=0), pairs]) + rng.normal(size=(1000, 24)) * 0.01
+    units = embeddings._unit(vectors)
+
+    def narrow_beams_find_the_group_only(units, layers, queries, least, width):
+        return [np.flatnonzero((units @ q >= least) & ((np.arange(1000) < 600) | (units @ q > 1 - 1e-12) | (width > 100))) for q in queries]
+
+    monkeypatch.setattr(embeddings, "similar_nodes", narrow_beams_find_the_group_only)
+    found = embeddings.audited(units, [], units, 0.9, 0.98, 128)
+    assert [len(f) for f in found] == (units @ units.T >= 0.9).sum(1).tolist()
+
+
 def test_empty(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
