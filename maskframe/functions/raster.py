@@ -59,9 +59,9 @@ def coverage_class(area_, n) -> Column:
 
 
 def binarize(values, threshold) -> Column:
-    """1 where value > threshold (strict), else 0; NaN gives 0."""
+    """1 where value > threshold (strict), else 0; NaN and null give 0."""
     t = _c(threshold)
-    return F.transform(_c(values), lambda x: F.when(F.isnan(x) | ~(x > t), 0).otherwise(1))
+    return F.transform(_c(values), lambda x: F.when(~F.isnan(x) & (x > t), 1).otherwise(0))
 
 
 def flip_horizontal(values, width) -> Column:

@@ -37,9 +37,9 @@ def threshold_of(k: int) -> float:
 
 
 def predicted(prob: Column, threshold) -> Column:
-    """1 when prob > threshold (strict); NaN gives 0."""
+    """1 when prob > threshold (strict); NaN and null give 0."""
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    return F.when(F.isnan(prob) | ~(prob > t), 0).otherwise(1)
+    return F.when(~F.isnan(prob) & (prob > t), 1).otherwise(0)
 
 
 def bucket(prob: Column) -> Column:
@@ -97,7 +97,7 @@ def pair_stats(pairs: DataFrame, threshold: float = 0.5, keys=PAIR_KEYS) -> Data
     """Per aligned pair at one threshold: confusion counts and pixel-level sums.
 
     Columns: ``run_id, id, n, t_area, p_area, inter, tp, fp, fn, tn, valid, correct, loss``
-    where ``valid`` counts non-NaN pixels, ``correct`` non-NaN pixels whose rounded probability
+    where ``valid`` counts pixels with a value (neither null nor NaN), ``correct`` those whose rounded probability
     (``> 0.5``) equals the truth, and ``loss`` sums clipped binary cross-entropy over them.
     ``keys`` identify a pair (``id`` first, so the grouping reuses the ``id`` partitioning).
     """
@@ -105,7 +105,7 @@ def pair_stats(pairs: DataFrame, threshold: float = 0.5, keys=PAIR_KEYS) -> Data
     y = F.col("truth")
     q = F.col("prob")
     pred = predicted(q, threshold)
-    ok = ~F.isnan(q)
+    ok = q.isNotNull() & ~F.isnan(q)
     clipped = F.least(F.greatest(q, F.lit(EPS)), F.lit(1.0 - EPS))
     loss = -(y * F.log(clipped) + (1 - y) * F.log(1 - clipped))
     g = px.groupBy(*keys).agg(

@@ -4,15 +4,15 @@ Every job keeps its progress in a checkpoint folder under the shared work folder
 the caller names), so a stopped job resumes where it left off:
 
 * File sinks with a checkpoint are exactly-once: a restarted query neither loses nor repeats files.
-* ``foreachBatch`` merges are idempotent: rows are keyed (``(run_id, epoch, row hash)``,
-  ``(run_id, id, map hash)``), anti-joined against what is stored before appending, and derived
-  tables are rewritten per affected ``run_id`` partition with dynamic partition overwrite.  A
-  replayed micro-batch therefore changes nothing.
+* ``foreachBatch`` merges keep distinct keyed rows (log rows, scored maps) in a versioned table: a merge
+  writes the whole new state and switches to it last.  A replayed batch adds nothing and a killed merge
+  leaves the state before it.  What users read is derived from that one table, so no part can lag behind.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,11 @@ from maskframe.functions import raster
 from maskframe.functions.resize import resize
 from maskframe.operators import history, predictions, scoring
 from maskframe.plans.lake import Lake
-from maskframe.session import scratch_path
+from maskframe.session import scratch_path, work_dir
 from maskframe.sources import files as fl
-from maskframe.sources.tables import read_table, table_path
+from maskframe.sources import sinks
+from maskframe.sources.tables import depth_by_id, labelled_ids, read_table, table_path
+from maskframe.sources.versions import VersionedTable, exists, file_system
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -38,50 +40,36 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The file system that Spark uses for ``path``, and the path in its terms."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _file_system(spark, path)
-    return fs.exists(jpath)
-
-
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _file_system(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.getFileStatus(jpath).isDirectory()
 
 
-def _append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Appends the rows of ``batch`` whose ``keys`` are not stored at ``path`` yet (idempotent)."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(keys)
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = fresh.join(stored, keys, "left_anti")
-    fresh.write.mode("append").parquet(path)
-
-
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A written table, or an empty one of ``schema`` when nothing has been written yet."""
-    if _exists(spark, path):
+    """A table that appends are written to; empty while nothing is there or a first write was cut off."""
+    if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-HISTORY_SCHEMA = ("run_id bigint, epoch int, loss double, val_loss double, acc double, val_acc double, "
-                  "logged_at timestamp, replays int")
-SCORES_SCHEMA = "run_id bigint, id string, score_compat double, score_standard double"
-DECODED_SCHEMA = ("path string, id string, split string, kind string, height int, width int, "
-                  "pixels array<double>")
+def _append_new(batch: DataFrame, path: str, keys: list[str], schema: str) -> None:
+    """Appends the rows of ``batch`` whose ``keys`` are not stored at ``path`` yet (idempotent)."""
+    stored = _read(batch.sparkSession, path, schema).select(*keys)
+    batch.dropDuplicates(keys).join(stored, keys, "left_anti").write.mode("append").parquet(path)
 
 
-def _overwrite_runs(df: DataFrame, path: str) -> None:
-    """Rewrites only the ``run_id`` partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+def _merge(table: VersionedTable, rows: DataFrame, keys: list[str]) -> int:
+    """Adds the rows whose ``keys`` the table lacks; returns the new version."""
+    return table.write(table.read().unionByName(rows).dropDuplicates(keys))
+
+
+LOG_SCHEMA = "run_id bigint, epoch int, loss double, val_loss double, acc double, val_acc double, logged_at timestamp"
+MAPS_SCHEMA = "run_id bigint, id string, h1 bigint, h2 int, matched_compat int, matched_standard int"
+FILES_SCHEMA = "path string, id string, kind string, height int, width int, maxval int, grey array<int>"
+REJECTED_SCHEMA = "path string, id string, kind string"
+SAMPLES_SCHEMA = "id string, z int, height int, width int, image array<double>, mask array<int>"
+DECODED_SCHEMA = ("path string, id string, split string, kind string, height int, width int, "
+                  "pixels array<double>")
 
 
 # --- decoded files -------------------------------------------------------------------------
@@ -113,18 +101,15 @@ def stream_ingest_images(spark: SparkSession, root: str, out: str | None = None,
 # --- training logs -------------------------------------------------------------------------
 
 
-def _row_hash() -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in ("run_id", "epoch", *history.METRICS, "logged_at")])
+def log_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The distinct log rows that have arrived."""
+    return VersionedTable(spark, path, LOG_SCHEMA)
 
 
-def merge_history_batch(batch: DataFrame, rows_path: str, table_path_: str) -> None:
-    """Upserts one batch of log rows: stores new distinct rows, then rewrites affected runs."""
-    spark = batch.sparkSession
-    keyed = batch.withColumn("_h", _row_hash())
-    _append_new(keyed, rows_path, ["run_id", "epoch", "_h"])
-    runs = keyed.select("run_id").distinct()
-    stored = spark.read.parquet(rows_path).join(runs, "run_id", "left_semi").drop("_h")
-    _overwrite_runs(history.clean_history(stored), table_path_)
+def merge_history_batch(batch: DataFrame, table: VersionedTable) -> int:
+    """Merges one batch of log rows; a row that is stored already changes nothing."""
+    columns = ["run_id", "epoch", *history.METRICS, "logged_at"]
+    return _merge(table, batch.select(*columns), columns)
 
 
 def stream_run_history(spark: SparkSession, root: str, out: str | None = None,
@@ -132,16 +117,15 @@ def stream_run_history(spark: SparkSession, root: str, out: str | None = None,
     """Follows the training log as a stream and keeps the cleaned per-epoch history table."""
     out = out or scratch_path(spark, "history")
     checkpoint = checkpoint or out + "_checkpoint"
-    rows_path = out + "_rows"
+    table = log_table(spark, out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_history_batch(batch, rows_path, out)
+        merge_history_batch(batch, table)
 
     q = (stream_table(spark, root, "run_history").writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    t = _read(spark, out, HISTORY_SCHEMA)
-    return t.select("run_id", "epoch", *history.METRICS, "logged_at", "replays")
+    return history.clean_history(table.read()).select("run_id", "epoch", *history.METRICS, "logged_at", "replays")
 
 
 # --- probability-map scores ----------------------------------------------------------------
@@ -159,23 +143,30 @@ def map_scores(maps: DataFrame, samples: DataFrame, threshold: float = 0.5) -> D
     return stats.select("run_id", "id", "h1", "h2", "matched_compat", "matched_standard")
 
 
-def merge_map_batch(batch: DataFrame, samples: DataFrame, maps_path: str, table_path_: str,
-                    threshold: float = 0.5) -> None:
-    """Merges one batch of maps: stores each new distinct map's scores, then rewrites the
-    per-image table of the affected runs (pairs holding two different maps are dropped)."""
-    spark = batch.sparkSession
-    _append_new(map_scores(batch, samples, threshold), maps_path, ["run_id", "id", "h1", "h2"])
-    runs = batch.select("run_id").distinct()
-    stored = spark.read.parquet(maps_path).join(runs, "run_id", "left_semi")
-    per_pair = stored.groupBy("run_id", "id").agg(
-        F.count(F.lit(1)).alias("_maps"),
-        F.first("matched_compat").alias("matched_compat"),
-        F.first("matched_standard").alias("matched_standard"),
-    ).where(F.col("_maps") == 1)
-    table = per_pair.select("run_id", "id",
-                            (F.col("matched_compat") / 10.0).alias("score_compat"),
-                            (F.col("matched_standard") / 10.0).alias("score_standard"))
-    _overwrite_runs(table, table_path_)
+def score_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The scores of all distinct maps that have arrived; see ``image_table`` for the table of pairs."""
+    return VersionedTable(spark, path, MAPS_SCHEMA)
+
+
+def merge_map_batch(batch: DataFrame, samples: DataFrame, table: VersionedTable, threshold: float = 0.5) -> int:
+    """Scores one delivery of maps and merges it; returns the new version of ``table``."""
+    return _merge(table, map_scores(batch, samples, threshold), ["run_id", "id", "h1", "h2"])
+
+
+def image_table(maps: DataFrame) -> DataFrame:
+    """``run_id, id, score_compat, score_standard`` of all pairs that one map was delivered for.
+
+    A pair with two different maps is in conflict and has no row.
+    """
+    pairs = maps.groupBy("run_id", "id").agg(F.count(F.lit(1)).alias("_maps"), F.min("matched_compat").alias("_c"), F.min("matched_standard").alias("_s"))
+    return pairs.where("_maps = 1").select("run_id", "id", (F.col("_c") / 10.0).alias("score_compat"), (F.col("_s") / 10.0).alias("score_standard"))
+
+
+def version_totals(table: VersionedTable, versions: list[int] | None = None) -> DataFrame:
+    """``run_totals`` of the given (default: all) versions of a score table, with the ``version``."""
+    numbers = table.versions() if versions is None else versions
+    parts = [run_totals(image_table(table.read(v))).select(F.lit(v).alias("version"), "*") for v in numbers]
+    return reduce(DataFrame.unionAll, parts) if parts else run_totals(image_table(table.read())).select(F.lit(0).alias("version"), "*")
 
 
 def run_totals(image_table: DataFrame) -> DataFrame:
@@ -194,33 +185,25 @@ def stream_score_maps(spark: SparkSession, root: str, out: str | None = None,
     """Scores probability maps as they arrive and returns each run's running validation score."""
     out = out or scratch_path(spark, "image_scores")
     checkpoint = checkpoint or out + "_checkpoint"
-    maps_path = out + "_maps"
-    samples = Lake(spark, root).samples.select("id", "height", "width", "mask")
+    table = score_table(spark, out)
+    # Masks are decoded once, not for every micro-batch.
+    samples = sinks.write_table(Lake(spark, root).samples.select("id", "height", "width", "mask"), "score_masks")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_map_batch(batch, samples, maps_path, out)
+        merge_map_batch(batch, samples, table)
 
     q = (stream_table(spark, root, "prob_maps").writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return run_totals(_read(spark, out, SCORES_SCHEMA))
+    return run_totals(image_table(table.read()))
 
 
-def upsert_run_scores(spark: SparkSession, root: str, out: str | None = None, replay: bool = True) -> DataFrame:
-    """Merges delivered maps into the persistent per-image score table and returns it.
-
-    The whole delivery is merged, then (``replay``) merged again to show that a repeated batch
-    changes nothing.
-    """
-    out = out or scratch_path(spark, "run_scores")
-    maps_path = out + "_maps"
+def upsert_run_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merges the delivered maps into the score table at ``out`` and returns its pairs."""
     lake = Lake(spark, root)
-    samples = lake.samples.select("id", "height", "width", "mask")
-    delivery = lake.table("prob_maps")
-    merge_map_batch(delivery, samples, maps_path, out)
-    if replay:
-        merge_map_batch(delivery, samples, maps_path, out)
-    return _read(spark, out, SCORES_SCHEMA).select("run_id", "id", "score_compat", "score_standard")
+    table = score_table(spark, out or scratch_path(spark, "run_scores"))
+    merge_map_batch(lake.table("prob_maps"), lake.samples.select("id", "height", "width", "mask"), table)
+    return image_table(table.read())
 
 
 # --- incremental ingest --------------------------------------------------------------------
@@ -234,17 +217,13 @@ def ingest_increment(spark: SparkSession, files: DataFrame, annotations: DataFra
     ``samples`` (written samples by id).  Each step appends only rows whose key is not stored,
     so a run interrupted anywhere can simply be run again.
     """
-    from maskframe.session import work_dir
-    from maskframe.sources.tables import depth_by_id, labelled_ids
-
     work_dir(spark)
     decoded_path = os.path.join(state, "decoded")
     rejected_path = os.path.join(state, "rejected")
     samples_path = os.path.join(state, "samples")
     arrived = fl.png_files(files).where(F.col("split") == "train").select("path", "id", "kind", "content")
-    for path in (decoded_path, rejected_path):
-        if _exists(spark, path):
-            arrived = arrived.join(spark.read.parquet(path).select("path"), "path", "left_anti")
+    done = _read(spark, decoded_path, FILES_SCHEMA).select("path").unionAll(_read(spark, rejected_path, REJECTED_SCHEMA).select("path"))
+    arrived = arrived.join(done, "path", "left_anti")
     ids = labelled_ids(annotations)
     # Files are decoded as they arrive; the labelled-id restriction is applied to samples below, so
     # it needs no join on the raw bytes, and a file labelled later is already decoded.
@@ -256,9 +235,11 @@ def ingest_increment(spark: SparkSession, files: DataFrame, annotations: DataFra
     dec = dec.checkpoint(eager=True)
     good = dec.where("_good").select("path", "id", "kind", "height", "width", "maxval", "grey")
     bad = dec.where(~F.col("_good")).select("path", "id", "kind")
-    _append_new(good, decoded_path, ["path"])
-    _append_new(bad, rejected_path, ["path"])
-    stored = spark.read.parquet(decoded_path)
+    _append_new(good, decoded_path, ["path"], FILES_SCHEMA)
+    _append_new(bad, rejected_path, ["path"], REJECTED_SCHEMA)
+    # Only ids that are no sample yet are put together; what earlier runs finished is not joined again.
+    finished = _read(spark, samples_path, SAMPLES_SCHEMA).select("id")
+    stored = _read(spark, decoded_path, FILES_SCHEMA).join(finished, "id", "left_anti")
     img = stored.where(F.col("kind") == "image").select(
         "id", "height", "width", raster.scale("grey", "maxval").alias("image"))
     msk = stored.where(F.col("kind") == "mask").select(
@@ -266,18 +247,17 @@ def ingest_increment(spark: SparkSession, files: DataFrame, annotations: DataFra
     both = img.join(msk, "id").join(ids, "id", "left_semi")
     both = both.where((F.col("height") == F.col("_mh")) & (F.col("width") == F.col("_mw")))
     rows = both.join(depth_by_id(depths), "id", "left").select("id", "z", "height", "width", "image", "mask")
-    _append_new(rows, samples_path, ["id"])
+    _append_new(rows, samples_path, ["id"], SAMPLES_SCHEMA)
 
 
 def incremental_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Ingests the labelled set in arrival order, one run per arrival month, then replays the last
-    run; returns the sample table, equal to a full ingest."""
+    """Ingests the labelled set in arrival order, one run per arrival month; returns the sample table,
+    equal to a full ingest."""
     state = state or scratch_path(spark, "incremental_ingest")
     lake = Lake(spark, root)
     files = lake.image_files
     month = F.date_trunc("month", "modification_time")
-    cutoffs = [r[0] for r in files.select(month.alias("m")).distinct().orderBy("m").collect()]
-    arrived_by = [files.where(F.col("modification_time") < F.add_months(F.lit(c), 1)) for c in cutoffs]
-    for batch in arrived_by + arrived_by[-1:]:
-        ingest_increment(spark, batch, lake.annotations, lake.depths, state)
-    return spark.read.parquet(os.path.join(state, "samples"))
+    for (cutoff,) in files.select(month.alias("m")).distinct().orderBy("m").collect():
+        arrived = files.where(F.col("modification_time") < F.add_months(F.lit(cutoff), 1))
+        ingest_increment(spark, arrived, lake.annotations, lake.depths, state)
+    return _read(spark, os.path.join(state, "samples"), SAMPLES_SCHEMA)
