@@ -18,11 +18,16 @@ SIZE = 101
 def file_issues(image_files: DataFrame, annotations: DataFrame, depths: DataFrame, size: int = SIZE) -> DataFrame:
     """``subject, issue`` rows; see the library README for the issue vocabulary."""
     roles = fl.file_roles(image_files.select("path", "content"))
+    pngs = roles.where(F.col("name").endswith(".png")).select("path", "id", "split", "kind", "content")
+    return issues(roles, fl.decoded_status(pngs), annotations, depths, size)
+
+
+def issues(roles: DataFrame, decoded: DataFrame, annotations: DataFrame, depths: DataFrame, size: int = SIZE) -> DataFrame:
+    """The same report from a listing with roles and its decoded PNG files (``path, id, split, kind, ok,
+    height, width, binary``)."""
     has_role = F.col("kind").isNotNull() & F.col("id").isNotNull()
     not_image = roles.where(~has_role).select(F.col("path").alias("subject"), F.lit("not_image").alias("issue"))
-
-    pngs = roles.where(F.col("name").endswith(".png")).select("path", "id", "split", "kind", "content")
-    dec = fl.decoded_status(pngs).withColumnRenamed("binary", "_binary")
+    dec = decoded.withColumnRenamed("binary", "_binary")
     role = F.col("kind").isNotNull()
     checks = F.array(
         F.when(~F.col("ok"), F.lit("undecodable")),

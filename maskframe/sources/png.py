@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,9 @@ DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 1
 # Adam7 passes as (row start, column start, row step, column step).
 ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 
+# Files that are decoded together.
+TILES = 128
+
 DECODED = T.StructType(
     [
         T.StructField("ok", T.BooleanType(), False),
@@ -68,44 +73,38 @@ def _chunks(data: bytes):
         pos = end + 4
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    """Undo the per-scanline filters of one (sub)image; returns a (height, stride) uint8 array."""
-    if raw.size != height * (stride + 1):
-        raise PngError("image data size")
-    rows = raw.reshape(height, stride + 1)
-    kinds = rows[:, 0]
-    data = rows[:, 1:].astype(np.int32)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
+def _unfilter(lines: np.ndarray, bpp: int) -> np.ndarray:
+    """Undoes the scanline filters of equally large (sub)images at once.
+
+    ``lines`` is ``(images, height, 1 + stride)``, each scanline led by its filter type.  A byte depends on
+    those to the left, above and above left, so all bytes of one diagonal, in all images, are independent:
+    the loop runs over diagonals, not bytes.
+    """
+    kinds, data = lines[:, :, 0], lines[:, :, 1:]
+    if not kinds.any():
+        return data
+    count, height, stride = data.shape
+    columns = -(-stride // bpp)
+    padded = np.zeros((count, height, columns * bpp), np.int16)
+    padded[:, :, :stride] = data
+    padded = padded.reshape(count, height, columns, bpp)
+    # Indexed by diagonal, image and row; one more row and two more diagonals stand for what lies outside.
+    given = np.zeros((columns + height - 1, count, height, bpp), np.int16)
     for r in range(height):
-        line = data[r]
-        kind = kinds[r]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            pad = (-stride) % bpp
-            ext = np.concatenate([line, np.zeros(pad, np.int32)]).reshape(-1, bpp)
-            cur = (np.cumsum(ext, axis=0) & 0xFF).reshape(-1)[:stride]
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                up = prev[i]
-                if kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    upleft = prev[i - bpp] if i >= bpp else 0
-                    p = left + up - upleft
-                    pa, pb, pc = abs(p - left), abs(p - up), abs(p - upleft)
-                    pred = left if (pa <= pb and pa <= pc) else (up if pb <= pc else upleft)
-                cur[i] = (line[i] + pred) & 0xFF
-        else:
-            raise PngError("filter type")
-        out[r] = cur
-        prev = cur
-    return out
+        given[r:r + columns, :, r] = padded[:, r].transpose(1, 0, 2)
+    out = np.zeros((columns + height + 1, count, height + 1, bpp), np.int16)
+    for d in range(columns + height - 1):
+        first, last = max(0, d - columns + 1), min(height, d + 1)
+        left, up, corner = out[d + 1, :, first + 1:last + 1], out[d + 1, :, first:last], out[d, :, first:last]
+        kind = kinds[:, first:last, None]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kind, [np.int16(0), left, up, (left + up) >> 1, nearest])
+        out[d + 2, :, first + 1:last + 1] = (given[d, :, first:last] + guess) & 0xFF
+    done = np.empty((count, height, columns, bpp), np.uint8)
+    for r in range(height):
+        done[:, r] = out[r + 2:r + 2 + columns, :, r + 1].transpose(1, 0, 2)
+    return done.reshape(count, height, -1)[:, :, :stride]
 
 
 def _samples(lines: np.ndarray, width: int, depth: int, channels: int) -> np.ndarray:
@@ -115,24 +114,40 @@ def _samples(lines: np.ndarray, width: int, depth: int, channels: int) -> np.nda
         vals = lines[:, : width * channels]
     elif depth == 16:
         pairs = lines[:, : width * channels * 2].reshape(height, -1, 2)
-        vals = pairs[..., 0] * 256 + pairs[..., 1]
+        vals = pairs[..., 0].astype(np.int64) * 256 + pairs[..., 1]
     else:
-        bits = np.unpackbits(lines.astype(np.uint8), axis=1)
+        bits = np.unpackbits(lines, axis=1)
         per = bits[:, : width * channels * depth].reshape(height, -1, depth)
         weights = 1 << np.arange(depth - 1, -1, -1)
         vals = (per * weights).sum(axis=2)
     return vals.reshape(height, width, channels).astype(np.int64)
 
 
-def decode_png(data: bytes):
-    """Decode PNG bytes to ``(height, width, maxval, pixels)``, pixels a flat row-major int array.
+@dataclass
+class _File:
+    """A file's header and inflated scanlines, as ``(height, width, row start, column start, row step, column
+    step, lines)`` per subimage."""
 
-    Raises ``PngError`` (or a zlib error) when the bytes are not a complete, valid PNG.
-    """
+    width: int
+    height: int
+    depth: int
+    colour: int
+    palette: np.ndarray | None
+    parts: list[tuple]
+
+    @property
+    def channels(self) -> int:
+        return CHANNELS[self.colour]
+
+    @property
+    def bpp(self) -> int:
+        return max(1, self.channels * self.depth // 8)
+
+
+def _parse(data: bytes) -> _File:
     header = None
     palette = None
     idat = []
-    seen_end = False
     for kind, body in _chunks(bytes(data)):
         if header is None:
             if kind != b"IHDR" or len(body) != 13:
@@ -142,86 +157,99 @@ def decode_png(data: bytes):
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3).astype(np.int64)
         elif kind == b"IDAT":
             idat.append(body)
-        elif kind == b"IEND":
-            seen_end = True
-    if header is None or not idat or not seen_end:
+    if header is None or not idat:
         raise PngError("incomplete")
     width, height, depth, colour, compression, filtering, interlace = header
     if width == 0 or height == 0 or colour not in CHANNELS or depth not in DEPTHS[colour]:
         raise PngError("header")
     if compression != 0 or filtering != 0 or interlace not in (0, 1):
         raise PngError("header")
-    channels = CHANNELS[colour]
     inflater = zlib.decompressobj()
     raw = inflater.decompress(b"".join(idat))
     if not inflater.eof:
         raise PngError("truncated image data")
     raw = np.frombuffer(raw, dtype=np.uint8)
-    bpp = max(1, channels * depth // 8)
+    parts, offset = [], 0
+    for r0, c0, dr, dc in (ADAM7 if interlace else ((0, 0, 1, 1),)):
+        h, w = -(-max(height - r0, 0) // dr), -(-max(width - c0, 0) // dc)
+        if not h or not w:
+            continue
+        size = h * (1 + (w * CHANNELS[colour] * depth + 7) // 8)
+        lines = raw[offset:offset + size]
+        if lines.size != size or lines.reshape(h, -1)[:, 0].max() > 4:
+            raise PngError("image data")
+        parts.append((h, w, r0, c0, dr, dc, lines.reshape(h, -1)))
+        offset += size
+    if offset != raw.size:
+        raise PngError("image data size")
+    return _File(width, height, depth, colour, palette, parts)
 
-    if interlace == 0:
-        stride = (width * channels * depth + 7) // 8
-        img = _samples(_unfilter(raw, height, stride, bpp), width, depth, channels)
-    else:
-        img = np.zeros((height, width, channels), dtype=np.int64)
-        offset = 0
-        for r0, c0, dr, dc in ADAM7:
-            ph = (height - r0 + dr - 1) // dr if height > r0 else 0
-            pw = (width - c0 + dc - 1) // dc if width > c0 else 0
-            if ph == 0 or pw == 0:
-                continue
-            stride = (pw * channels * depth + 7) // 8
-            size = ph * (stride + 1)
-            part = _unfilter(raw[offset : offset + size], ph, stride, bpp)
-            img[r0::dr, c0::dc] = _samples(part, pw, depth, channels)
-            offset += size
-        if offset != raw.size:
-            raise PngError("image data size")
-
-    maxval = 65535 if depth == 16 else 255
-    if colour == 3:
-        if palette is None or img.max() >= len(palette):
+
+def _grey(file: _File, img: np.ndarray) -> tuple[int, int, int, np.ndarray]:
+    if file.colour == 3:
+        if file.palette is None or img.max() >= len(file.palette):
             raise PngError("palette")
-        rgb = palette[img[..., 0]]
-        grey = np.floor(rgb @ np.array([0.299, 0.587, 0.114]) + 0.5)
-    elif colour in (2, 6):
+        img = file.palette[img[..., 0]]
+    if file.colour in (2, 3, 6):
         grey = np.floor(img[..., :3] @ np.array([0.299, 0.587, 0.114]) + 0.5)
     else:
         grey = img[..., 0]
-        if depth < 8:
-            grey = grey * (255 // ((1 << depth) - 1))
-    pixels = np.asarray(grey, dtype=np.int64).reshape(-1)
-    return int(height), int(width), maxval, pixels.astype(np.int32)
+        if file.depth < 8:
+            grey = grey * (255 // ((1 << file.depth) - 1))
+    return file.height, file.width, 65535 if file.depth == 16 else 255, np.asarray(grey).reshape(-1).astype(np.int32)
 
 
-def _decode_series(content: pd.Series) -> pd.DataFrame:
-    ok, heights, widths, maxvals, pixels = [], [], [], [], []
-    for data in content:
+def decode_files(contents: Iterable[bytes | None]) -> list[tuple[int, int, int, np.ndarray] | None]:
+    """``(height, width, maxval, pixels)`` of each file, or None where the bytes are no complete, valid PNG.
+
+    ``pixels`` is a flat row-major int array.  Equally large images are unfiltered together.
+    """
+    files: list[_File | None] = []
+    for data in contents:
         try:
-            if data is None:
-                raise PngError("null")
-            h, w, m, px = decode_png(data)
-        except (PngError, zlib.error, ValueError, IndexError):
-            ok.append(False)
-            heights.append(None)
-            widths.append(None)
-            maxvals.append(None)
-            pixels.append(None)
+            files.append(None if data is None else _parse(data))
+        except (PngError, zlib.error, struct.error, ValueError):
+            files.append(None)
+    groups: dict[tuple, list[tuple[int, int]]] = {}
+    for i, file in enumerate(files):
+        for k, part in enumerate(file.parts if file else ()):
+            groups.setdefault((part[-1].shape, file.bpp), []).append((i, k))
+    plain = {}
+    for (_, bpp), members in groups.items():
+        for key, lines in zip(members, _unfilter(np.stack([files[i].parts[k][-1] for i, k in members]), bpp), strict=True):
+            plain[key] = lines
+    out: list[tuple[int, int, int, np.ndarray] | None] = []
+    for i, file in enumerate(files):
+        if file is None:
+            out.append(None)
             continue
-        ok.append(True)
-        heights.append(h)
-        widths.append(w)
-        maxvals.append(m)
-        pixels.append(px)
-    return pd.DataFrame(
-        {
-            "ok": ok,
-            "height": pd.array(heights, dtype="Int32"),
-            "width": pd.array(widths, dtype="Int32"),
-            "maxval": pd.array(maxvals, dtype="Int32"),
-            "pixels": pixels,
-        }
-    )
+        img = np.zeros((file.height, file.width, file.channels), np.int64)
+        for k, (_, w, r0, c0, dr, dc, _) in enumerate(file.parts):
+            img[r0::dr, c0::dc] = _samples(plain[i, k], w, file.depth, file.channels)
+        try:
+            out.append(_grey(file, img))
+        except PngError:
+            out.append(None)
+    return out
+
+
+def decode_png(data: bytes) -> tuple[int, int, int, np.ndarray]:
+    """One file as ``decode_files`` gives it; raises ``PngError`` for bytes that are no complete, valid PNG."""
+    found = decode_files([data])[0]
+    if found is None:
+        raise PngError("not a complete PNG")
+    return found
+
+
+def _decode_series(content: pd.Series) -> pd.DataFrame:
+    found = []
+    for begin in range(0, len(content), TILES):
+        found += decode_files(content.iloc[begin:begin + TILES])
+    return pd.DataFrame({
+        "ok": [x is not None for x in found],
+        **{name: pd.array([x and x[k] for x in found], dtype="Int32") for k, name in enumerate(("height", "width", "maxval"))},
+        "pixels": [x and x[3] for x in found],
+    })
 
 
 _decode_udf = F.pandas_udf(_decode_series, returnType=DECODED)
