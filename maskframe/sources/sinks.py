@@ -13,7 +13,7 @@ from maskframe.session import scratch_path
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "errorifexists") -> DataFrame:
     target = path or scratch_path(df.sparkSession, name)
     writer = df.write.mode(mode)
     if partition_by:
@@ -26,7 +26,7 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
 def write_submission(df: DataFrame, path: str | None = None) -> str:
     """Writes ``id, rle_mask`` as CSV with a header; an empty mask is an empty (not quoted) field."""
     target = path or scratch_path(df.sparkSession, "submission")
-    (df.select("id", "rle_mask").write.mode("overwrite")
+    (df.select("id", "rle_mask").write
      .option("header", True).option("emptyValue", "").option("quoteAll", False).csv(target))
     return target
 

@@ -45,7 +45,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that appends are written to; empty while nothing is there or a first write was cut off."""
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -54,7 +54,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _append_new(batch: DataFrame, path: str, keys: list[str], schema: str) -> None:
     """Appends the rows of ``batch`` whose ``keys`` are not stored at ``path`` yet (idempotent)."""
-    stored = _read(batch.sparkSession, path, schema).select(*keys)
+    stored = read_stored(batch.sparkSession, path, schema).select(*keys)
     batch.dropDuplicates(keys).join(stored, keys, "left_anti").write.mode("append").parquet(path)
 
 
@@ -95,7 +95,7 @@ def stream_ingest_images(spark: SparkSession, root: str, out: str | None = None,
          .writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out))
     q.awaitTermination()
-    return _read(spark, out, DECODED_SCHEMA)
+    return read_stored(spark, out, DECODED_SCHEMA)
 
 
 # --- training logs -------------------------------------------------------------------------
@@ -222,7 +222,7 @@ def ingest_increment(spark: SparkSession, files: DataFrame, annotations: DataFra
     rejected_path = os.path.join(state, "rejected")
     samples_path = os.path.join(state, "samples")
     arrived = fl.png_files(files).where(F.col("split") == "train").select("path", "id", "kind", "content")
-    done = _read(spark, decoded_path, FILES_SCHEMA).select("path").unionAll(_read(spark, rejected_path, REJECTED_SCHEMA).select("path"))
+    done = read_stored(spark, decoded_path, FILES_SCHEMA).select("path").unionAll(read_stored(spark, rejected_path, REJECTED_SCHEMA).select("path"))
     arrived = arrived.join(done, "path", "left_anti")
     ids = labelled_ids(annotations)
     # Files are decoded as they arrive; the labelled-id restriction is applied to samples below, so
@@ -238,8 +238,8 @@ def ingest_increment(spark: SparkSession, files: DataFrame, annotations: DataFra
     _append_new(good, decoded_path, ["path"], FILES_SCHEMA)
     _append_new(bad, rejected_path, ["path"], REJECTED_SCHEMA)
     # Only ids that are no sample yet are put together; what earlier runs finished is not joined again.
-    finished = _read(spark, samples_path, SAMPLES_SCHEMA).select("id")
-    stored = _read(spark, decoded_path, FILES_SCHEMA).join(finished, "id", "left_anti")
+    finished = read_stored(spark, samples_path, SAMPLES_SCHEMA).select("id")
+    stored = read_stored(spark, decoded_path, FILES_SCHEMA).join(finished, "id", "left_anti")
     img = stored.where(F.col("kind") == "image").select(
         "id", "height", "width", raster.scale("grey", "maxval").alias("image"))
     msk = stored.where(F.col("kind") == "mask").select(
@@ -260,4 +260,4 @@ def incremental_ingest(spark: SparkSession, root: str, state: str | None = None)
     for (cutoff,) in files.select(month.alias("m")).distinct().orderBy("m").collect():
         arrived = files.where(F.col("modification_time") < F.add_months(F.lit(cutoff), 1))
         ingest_increment(spark, arrived, lake.annotations, lake.depths, state)
-    return _read(spark, os.path.join(state, "samples"), SAMPLES_SCHEMA)
+    return read_stored(spark, os.path.join(state, "samples"), SAMPLES_SCHEMA)
