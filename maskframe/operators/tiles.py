@@ -50,3 +50,16 @@ def approx_distinct(images: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("_k", rsd).alias("distinct"),
     ).select(F.lit("all").alias("split"), "images", "distinct")
     return per.unionByName(overall).select("split", F.col("images").cast("long"), F.col("distinct").cast("long"))
+
+
+def same_pictures(samples: DataFrame) -> DataFrame:
+    """``id, picture, copies, masks, kept`` for every sample (``id, height, width, image, mask``).
+
+    Samples with equal pixels show one picture, known by its smallest id; ``copies`` counts them and ``masks``
+    their different masks.  The first sample of a picture is kept if all its masks agree.
+    """
+    keyed = with_content_key(samples, "image").select("id", "_k1", "_k2", F.struct(F.xxhash64("mask"), F.hash("mask")).alias("_m"))
+    pictures = keyed.groupBy("_k1", "_k2").agg(F.min("id").alias("picture"), F.count(F.lit(1)).cast("int").alias("copies"),
+                                               F.count_distinct("_m").cast("int").alias("masks"))
+    out = keyed.join(pictures, ["_k1", "_k2"])
+    return out.select("id", "picture", "copies", "masks", ((F.col("masks") == 1) & (F.col("id") == F.col("picture"))).alias("kept"))

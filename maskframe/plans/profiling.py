@@ -44,6 +44,14 @@ def coverage_by_class(spark: SparkSession, root: str) -> DataFrame:
     return g.select(F.col("coverage_class").cast("int"), "samples", "min_coverage", "max_coverage")
 
 
+def salt_by_depth(spark: SparkSession, root: str, width: int = 100) -> DataFrame:
+    """Per depth band of ``width`` feet: samples, how many hold salt, and their mean coverage."""
+    p = Lake(spark, root).profiled.where("z is not null")
+    band = (F.floor(F.col("z") / width) * width).cast("int")
+    g = p.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("samples"), F.sum("presence").cast("long").alias("with_salt"), F.avg("coverage").alias("mean_coverage"))
+    return g.select("band", "samples", "with_salt", (F.col("with_salt") / F.col("samples")).alias("salt_share"), "mean_coverage")
+
+
 def _hist_columns(h: DataFrame, group: list[str] | None = None) -> DataFrame:
     return h.select(*(group or []), "bin", "low", "high", "count")
 

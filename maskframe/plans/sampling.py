@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maskframe.operators import augment, splits, tiles
@@ -38,6 +38,25 @@ def split_sizes(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     return g.select("split", F.col("height").cast("int"), F.col("width").cast("int"), "samples")
 
 
+def split_sizes_by_class(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Per side of the stratified split and coverage class: samples, and their share of the side."""
+    sides = stratified(Lake(spark, root), seed).groupBy("coverage_class").pivot("split", ["train", "valid"]).count().fillna(0)
+    rows = sides.unpivot("coverage_class", ["train", "valid"], "split", "samples")  # at most 22 rows
+    total = F.sum("samples").over(Window.partitionBy("split"))
+    return rows.select("split", "coverage_class", "samples", F.try_divide(F.col("samples"), total).alias("share"))
+
+
+def clean_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Which samples to train on so that each picture counts once and none has contradicting masks.
+
+    The kept samples are written in the form of the ingested sample table.
+    """
+    samples = Lake(spark, root).samples
+    verdict = sinks.write_table(tiles.same_pictures(samples), "same_pictures")
+    sinks.write_table(samples.join(verdict.where("kept").select("id"), "id", "left_semi"), "clean_samples", out)
+    return verdict
+
+
 def tail_holdout(spark: SparkSession, root: str, order: str = "id", fraction: float = 0.1) -> DataFrame:
     """The last tenth of the samples, ordered by ``order``, held out for validation."""
     return splits.tail_holdout(Lake(spark, root).samples, order, fraction)

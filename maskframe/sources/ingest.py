@@ -15,6 +15,8 @@ outside the id list.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,20 @@ def normalized_images(image_files: DataFrame) -> DataFrame:
     return d.select("id", "split", "height", "width", raster.scale("grey", "maxval").alias("pixels"))
 
 
+def equalized_images(image_files: DataFrame) -> DataFrame:
+    """Every decodable train or test image with each pixel replaced by the share of the image's pixels that are
+    no brighter: ``id, split, height, width, pixels``."""
+    def equalize(grey: pd.Series) -> pd.Series:
+        out = []
+        for g in grey:
+            _, level, count = np.unique(g, return_inverse=True, return_counts=True)
+            out.append((np.cumsum(count) / len(g))[level])
+        return pd.Series(out, dtype=object)
+
+    d = decoded_images(image_files).where("ok")
+    return d.select("id", "split", "height", "width", F.pandas_udf(equalize, "array<double>")("grey").alias("pixels"))
+
+
 def image_mask_pairing(image_files: DataFrame, annotations: DataFrame) -> DataFrame:
     """Per labelled id: whether its image and mask exist and decode, and their sizes."""
     ids = labelled_ids(annotations)
