@@ -137,17 +137,20 @@ def _text(*parts) -> F.Column:
     return F.concat(*[F.lit(p).cast("binary") if isinstance(p, str) else p.cast("binary") for p in parts])
 
 
-def convert(spark: SparkSession, arc: str, warc: str | None = None) -> str:
+def convert(spark: SparkSession, arc: str, warc: str | None = None, order: F.Column | None = None, file_records: int = 20_000) -> str:
     """Writes the captures of all ARC files in folder ``arc`` as WARC files; returns their folder.
 
     Records without an HTTP head become resources, which are never revisits.  Of responses with equal
-    payloads, empty ones included, the one with the latest date stays (ties: greatest record id).
+    payloads, empty ones included, the last one stays.  ``order`` says which is last, as a column over the
+    captures (``url, date, head, ...``); by default it is the date.  Ties go to the greatest record id.  A WARC
+    file holds at most ``file_records`` records.
     """
     warc = warc or scratch_path(spark, "warc")
     captures = read_archives(spark, arc, warc=False)
+    order = F.col("date") if order is None else order
     # Only digests and ids are grouped; the payloads cross the network once, to meet the outcome.
     last = captures.where("length(head) > 0").groupBy("payload_digest").agg(
-        F.max(F.struct("date", "record_id")).alias("_last"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+        F.max(F.struct(order.alias("order"), "record_id", "date")).alias("_last"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
     last = last.select(F.col("payload_digest").alias("_digest"), F.col("_last.record_id").alias("_keeper"), F.col("_last.date").alias("_kept_on"))
     rows = captures.join(last, (F.col("payload_digest") == F.col("_digest")) & (F.length("head") > 0), "left")
     revisit = F.coalesce(F.col("_keeper") != F.col("record_id"), F.lit(False))
@@ -161,10 +164,11 @@ def convert(spark: SparkSession, arc: str, warc: str | None = None) -> str:
                    "\r\nWARC-Target-URI: ", F.col("url"), "\r\nWARC-IP-Address: ", F.col("ip"), "\r\nWARC-Payload-Digest: sha1:",
                    F.col("payload_digest"), "\r\n", profile, "Content-Type: ", F.when(http, "application/http;msgtype=response").otherwise(F.col("type")),
                    "\r\nContent-Length: ", F.length(block).cast("string"), "\r\n\r\n", block)
-    write_lines(rows.select(record.cast("string").alias("value")), warc, "\r\n\r\n")
+    write_lines(rows.select(record.cast("string").alias("value")), warc, "\r\n\r\n", file_records)
     return warc
 
 
-def write_lines(lines: DataFrame, path: str, end: str) -> None:
-    """Writes each row's bytes and ``end`` to compressed files, quickly rather than tightly packed."""
-    (lines.write.option("lineSep", end).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path))
+def write_lines(lines: DataFrame, path: str, end: str, file_rows: int = 0) -> None:
+    """Writes each row's bytes and ``end`` to compressed files, quickly rather than tightly packed, with at most
+    ``file_rows`` rows each (0: any number)."""
+    (lines.write.option("lineSep", end).option("maxRecordsPerFile", file_rows).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path))

@@ -37,3 +37,14 @@ def chunk_count(docs: DataFrame, text: str = "text", chunk_bytes: int = CHUNK_BY
 
 def chunk_of(key: str | Column, chunks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int")
+
+
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` as one column ``_doc`` beside copies of ``columns``, so that columns added later clash with none."""
+    return docs.select(F.struct("*").alias("_doc"), *columns)
+
+
+def unpacked(rows: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns inside ``_doc``, the text replaced by ``text`` if that is given."""
+    names = rows.schema["_doc"].dataType.names
+    return rows.select(*[(text if text is not None and n == "text" else F.col("_doc").getField(n)).alias(n) for n in names])

@@ -36,24 +36,48 @@ WHOLE = 0x2545F4914F6CDD1D
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"  # empty: what follows is outside
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # empty: what follows is outside
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Names, or parts of names set off by - or _, of regions that are not main text.
 _NOISE = re.compile(
     r"(?<![a-z])(?<!has-)(?<!has_)(?<!with-)(?<!with_)(?<!no-)(?<!no_)"
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|"
     r"gdpr|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+#: Of these, what holds other people's texts or other articles: an article inside is not the page's own.
+_OTHERS = re.compile(r"(?<![a-z])(?:ads?|advert\w*|comments?|commentlist|disqus|promo\w*|related|replies|sponsor\w*)(?![a-z])", re.I)
 _REGIONS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
 _MAIN = {"article", "main"}
 _BREAKS = {"address", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
            "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend", "li", "ol", "p", "pre", "section", "summary", "table",
            "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | _REGIONS | _MAIN
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 OPEN, ARTICLE, NOISE = 0, 1, 2
+#: While a page is read: a region that only its name calls noise, and an article inside one.
+_NAMED, _INNER = 3, 4
+
+
+def _noisy(name: str, attributes: str, region: int) -> int | None:
+    """The region that an element's class, role and id name, if it is not main text.
+
+    Names are chosen for many reasons.  Those of headings tell what the text is about, and so do ids inside an
+    article unless the whole id is such a name; an article's own classes list its topics, so only names that
+    one begins with count.
+    """
+    if name in _HEADINGS:
+        return None
+    labels = []
+    for kind, a, b, c in _LABEL.findall(attributes):
+        for label in (a or b or c).split():
+            found = _NOISE.search(label)
+            whole = kind.lower() == "id" and region in (ARTICLE, _INNER)
+            if found and (found.start() == 0 or name not in _MAIN) and (found.group() == label or not whole):
+                labels.append(label)
+    return None if not labels else NOISE if any(map(_OTHERS.search, labels)) else _NAMED
 
 
 def blocks(page: str) -> list[tuple[int, str]]:
@@ -96,15 +120,17 @@ def blocks(page: str) -> list[tuple[int, str]]:
         attributes = m.group(4)
         if name in _VOID or attributes.endswith("/"):
             continue
-        labels = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)) if attributes else ""
         new = region
-        if region != NOISE:
-            if name in _MAIN or "main" in labels.split():
-                new = ARTICLE
+        if region == _NAMED and name in _MAIN:
+            new = _INNER  # a layout may be named after its sidebar
+        elif region not in (NOISE, _NAMED):
+            roles = {word for _, a, b, c in _LABEL.findall(attributes) for word in (a or b or c).split()} if attributes else set()
+            if name in _MAIN or "main" in roles:
+                new = region if region == _INNER else ARTICLE
             elif name in _REGIONS or name == "header" and region == OPEN:
                 new = NOISE
-            if labels and name not in ("html", "body", "main") and _NOISE.search(labels):
-                new = NOISE
+        if attributes and new not in (NOISE, _NAMED) and name not in ("html", "body", "main"):
+            new = _noisy(name, attributes, region) or new
         if new != region and name not in _BREAKS:
             end_block()
         if new != region or name in _BREAKS and name != "p" or any(s[0] == name for s in stack):
@@ -112,7 +138,9 @@ def blocks(page: str) -> list[tuple[int, str]]:
             region = new
     parts.append(page[at:])
     end_block()
-    return found
+    # An article in a region named as noise is the page's own if there is no other.
+    inner = NOISE if any(r == ARTICLE for r, _ in found) else ARTICLE
+    return [({_NAMED: NOISE, _INNER: inner}.get(r, r), text) for r, text in found]
 
 
 def recurring(words: np.ndarray, owner: np.ndarray, length: int, pages: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maskframe.llm.corpus import WORD, table
+from maskframe.llm.corpus import WORD, packed, table, unpacked
 from maskframe.llm.order import hash_bucket, running
 
 BLOCK_WORDS = 128
@@ -80,7 +80,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     every = Window.partitionBy(F.lit(0))
     drawn = drawn.withColumns({"_all": F.sum("_n").over(every),
                                "_before": F.sum("_n").over(every.orderBy("source_no")) - F.col("_n")}).where("_n > 0")
-    runs = drawn.withColumn("_run", F.explode(F.expr(f"sequence(0L, (_n - 1) div {_RUN})"))).repartition("source_no", "_run")
+    # A few small rows grow into all draws, so they are spread over as many tasks as the cluster's shuffles
+    # use; without the number adaptive execution would put them into one.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = drawn.withColumn("_run", F.explode(F.expr(f"sequence(0L, (_n - 1) div {_RUN})"))).repartition(tasks, "source_no", "_run")
     draws = runs.withColumn("_k", F.explode(F.expr(f"sequence(_run * {_RUN}, least(_n, (_run + 1) * {_RUN}) - 1)")))
     draws = draws.withColumn("pass", F.expr("cast(_k div _blocks as int)"))
     draws = draws.select(
@@ -123,7 +126,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     by single spaces.  Repeats (``pass`` 1) keep the id.  Rows equal in id, source and text count once in
     the targets and are taken alike.  All columns of ``docs`` are returned.
     """
-    rows = sized(docs).withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    rows = sized(packed(docs, "doc_id", "source", "text")).withColumn("_row", F.xxhash64("doc_id", "source", "text"))
     placed, spans = mix(rows.select("_row", "doc_id", "source", "size").dropDuplicates(["_row"]))
     parts = spans.groupBy("source_no", "origin", "pass").agg(
         F.sum("length").alias("_taken"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_parts"))
@@ -131,5 +134,4 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     some = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
         "_parts", lambda p: F.slice(w, (p["start"] + 1).cast("int"), p["length"].cast("int")))), " "))[0]
-    text = F.when(F.col("_taken") == F.col("size"), F.col("text")).otherwise(some)
-    return rows.join(parts, "_row").withColumn("text", text).select(*docs.columns)
+    return unpacked(rows.join(parts, "_row"), F.when(F.col("_taken") == F.col("size"), F.col("text")).otherwise(some))

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from maskframe.llm import repeats, words
 from maskframe.llm.corpus import CHUNK_BYTES, chunk_count, chunk_of, table
@@ -26,9 +27,7 @@ KEYS_ARROW = pa.schema([("chunk", pa.int32()), ("part", pa.int32()), ("keys", pa
                         ("seconds", pa.binary()), ("ids", pa.binary())])
 LOSERS = "chunk int, keys binary"
 LOSERS_ARROW = pa.schema([("chunk", pa.int32()), ("keys", pa.binary())])
-RESULT = "doc_id long, row long, n_words long, n_removed long, kept_text string"
-RESULT_ARROW = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_words", pa.int64()),
-                          ("n_removed", pa.int64()), ("kept_text", pa.string())])
+RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 _LAST = np.iinfo(np.int64).max
 
 
@@ -52,15 +51,16 @@ def _chunk(docs: pa.Table) -> int:
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``doc_id, row, n_words, n_removed, kept_text`` for every row of ``docs`` (``doc_id, text``, and
-    ``row`` if rows may share an id).
+    """``doc_id, n_words, n_removed, kept_text`` for every row of ``docs`` (``doc_id, text``), and the column
+    ``carried`` if there is one.
 
     ``kept_text`` holds the kept words joined by single spaces.  A null or empty text has no words
     and stays empty; rows with a null id come after all others; rows that share an id count as one
     document whose windows never cross rows, in the order of their texts.  Other columns are ignored.
     """
-    row = F.col("row").cast("long") if "row" in docs.columns else F.lit(None).cast("long")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row"))
+    extra = ["carried"] if "carried" in docs.columns else []
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra)
+    result = StructType(StructType.fromDDL(RESULT).fields + [docs.schema[c] for c in extra])
     chunks = chunk_count(docs, chunk_bytes=chunk_bytes)
     parts = repeats.part_count(chunks * chunk_bytes // 6)  # a word takes about six bytes
     docs = docs.withColumn("chunk", chunk_of("doc_id", chunks))
@@ -106,8 +106,6 @@ def remove_repeats(docs: DataFrame, width: int = 20, chunk_bytes: int = CHUNK_BY
             else LOSERS_ARROW.empty_table()
 
     def cut(group: pa.Table, lost: pa.Table) -> pa.Table:
-        if not len(group):
-            return RESULT_ARROW.empty_table()
         group = _ordered(group)
         offsets, found, _, starts, keys = _windows(group, width)
         order = np.argsort(keys, kind="stable")  # starts are in the order of documents and words
@@ -123,14 +121,14 @@ def remove_repeats(docs: DataFrame, width: int = 20, chunk_bytes: int = CHUNK_BY
         before = np.concatenate([[0], np.cumsum(kept)])[offsets]
         lists = pa.ListArray.from_arrays(pa.array(before, pa.int32()), found.filter(pa.array(kept)).cast(pa.string()))
         total = np.diff(offsets)
-        return pa.table([group["doc_id"], group["row"], pa.array(total), pa.array(total - np.diff(before)),
-                         pc.binary_join(lists, " ")], schema=RESULT_ARROW)
+        done = {"doc_id": group["doc_id"], "n_words": pa.array(total), "n_removed": pa.array(total - np.diff(before)), "kept_text": pc.binary_join(lists, " ")}
+        return pa.table(done | {c: group[c] for c in extra})
 
     by_chunk = docs.groupBy("chunk")
     seen = by_chunk.applyInArrow(sketch, repeats.SCHEMA).groupBy("part").applyInArrow(repeats.merge, repeats.SCHEMA)
     keys = by_chunk.cogroup(seen.groupBy("chunk")).applyInArrow(suspects, KEYS)
     lost = keys.groupBy("part").applyInArrow(losers, LOSERS)
-    return by_chunk.cogroup(lost.groupBy("chunk")).applyInArrow(cut, RESULT)
+    return by_chunk.cogroup(lost.groupBy("chunk")).applyInArrow(cut, result)
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Main text extraction on pages written for the test and on real-looking pages."""
 import html as escape
 import re
+import time
 
 import numpy as np
 
@@ -26,6 +27,25 @@ def test_an_empty_icon_does_not_swallow_what_follows():
         assert html.blocks(f"<p>a</p>{icon}<p>rest of the article</p>") == [(html.OPEN, "a"), (html.OPEN, "rest of the article")]
 
 
+def test_ordinary_names_do_not_hide_an_article():
+    text = "<h2 id=search>Search</h2><p>One</p><h2 id='related-work'>Related</h2><section id=related-work><p>Two</p></section>"
+    want = ["Search", "One", "Related", "Two"]
+    for page in (f'<article class="post category-social tag-ads">{text}</article>', f'<div class="right-sidebar"><div><article>{text}</article></div><p>Menu</p></div>',
+                 f'<section class="menu-open"><main>{text}</main></section>'):
+        assert [t for r, t in html.blocks(page) if r == html.ARTICLE] == want
+    teasers = f'<article>{text}</article><div class="sidebar"><article>Teaser</article></div><div class="related"><article>Other</article></div>'
+    assert [t for r, t in html.blocks(teasers) if r == html.ARTICLE] == want
+    for other in ('<div class="comments"><article>x</article></div>', '<article class="comment-body">x</article>', "<aside><article>x</article></aside>"):
+        assert [r for r, _ in html.blocks(other)] == [html.NOISE]
+
+
+def test_unclosed_tags_take_little_time():
+    begin = time.time()
+    for part in ("<svg b", "<a b=", "<!", "<script", "<p class='x' "):
+        html.blocks(part * 20_000)
+    assert time.time() - begin < 5
+
+
 def test_recurring_runs_match_a_direct_search():
     rng = np.random.default_rng(3)
     owner = np.sort(rng.integers(0, 12, 400))
