@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one written table per stage.
 
-Each stage takes the documents that the one before it kept and returns documents with the same columns;
-the last one returns the packed token sequences.
+Each stage takes the documents that the one before it kept and returns documents with the same columns,
+whatever these are called; the last one returns the packed token sequences.  Empty tables pass through all
+stages.
 """
 
 from __future__ import annotations
@@ -12,36 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskframe.llm import jaccard, mixing, packing, quality, substrings
-from maskframe.llm.corpus import table, written
+from maskframe.llm.corpus import packed, table, unpacked, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and the likelihood ratio against trusted documents."""
+    """Documents that pass the quality rules and the likelihood ratio against trusted documents.
+
+    Null and empty texts fail.  Rows are judged one by one, so equal rows share their fate.
+    """
     trusted = table(spark, sf_dir, "labels").where("quality = 1")
-    return quality.judge(docs, trusted).where("kept").select(*docs.columns)
+    return unpacked(quality.judge(packed(docs, "doc_id", "text"), trusted).where("kept"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies (five-word shingles, 0.8)."""
+    """One document, that with the smallest id, of each group of near copies (five-word shingles, 0.8).
+
+    Documents without words or without an id stay.  Rows that share an id are one document and stay together;
+    if they repeat a passage, the next stage cuts it.
+    """
     groups = jaccard.near_duplicates(docs, width=5, percent=80)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; untouched texts stay as they are, and
-    documents that keep no word go."""
-    cut = substrings.remove_repeats(docs.select("doc_id", "text")).where("n_removed > 0").select("doc_id", "kept_text")
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("kept_text", "text"))
-    return joined.where("kept_text is null or kept_text != ''").select(*docs.columns)
+    documents of which nothing is left go.
+
+    Rows that share an id are told apart: of equal rows with a passage to repeat, the first one stays.
+    """
+    cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("carried"))).withColumnRenamed("carried", "_doc")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_doc.text"))
+    return unpacked(cut.where("n_removed = 0 or n_removed < n_words"), text)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mixed to the sources' target weights; repeats keep the id."""
+    """Documents mixed to the sources' target weights; repeats keep the id.
+
+    A null source is a source of its own.  Documents without words are never drawn.  Equal rows are taken alike.
+    """
     return mixing.mixed_documents(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of fixed length (vocabulary in the folder that ``TOKENIZER_DIR`` names)."""
+    """Token sequences of fixed length (vocabulary in the folder that ``TOKENIZER_DIR`` names).
+
+    A null text counts as empty; every row is a document of its own.
+    """
     return packing.pack_tokens(docs, os.environ["TOKENIZER_DIR"])
 
 
