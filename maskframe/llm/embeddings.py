@@ -19,7 +19,10 @@ from maskframe.llm.corpus import table, written
 from maskframe.llm.graphs import components
 
 SHARD_ROWS = 100_000
-BLOCK_ROWS = 4096
+#: Every shard's index goes to each block of queries once, so blocks are as large as shards.
+BLOCK_ROWS = 100_000
+#: Queries whose links a task holds at a time.
+SLICE_ROWS = 1024
 FOUND = "a long, b long, links long"
 FOUND_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 INDEX = "dim int, shard int, ids binary, copies binary, vectors binary, layers array<binary>"
@@ -71,8 +74,8 @@ def similar_nodes(units: np.ndarray, layers: list[np.ndarray], queries: np.ndarr
     return found
 
 
-def audited(units: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float, recall: float, audits: int) -> list[np.ndarray]:
-    """``similar_nodes`` with beams wide enough for ``audits`` of the queries to find ``recall`` of their links.
+def audited_width(units: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float, recall: float, audits: int) -> int:
+    """The first width of beams with which ``audits`` of the queries find ``recall`` of their links.
 
     Each of these queries counts alike, so that a large group does not hide what others miss; the match of
     a vector with itself does not count.
@@ -91,29 +94,33 @@ def audited(units: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, le
         if np.mean([own[f].sum() / own.sum() for f, own in zip(tried, links, strict=True)]) >= recall:
             break
         width *= 2
-    return similar_nodes(units, layers, queries, least, width)
+    return width
 
 
-def forest(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-    """The links that join two trees: as connected as all of them, but fewer than there are nodes."""
-    parent: dict[int, int] = {}
-    out: tuple[list[int], list[int]] = ([], [])
+class Forest:
+    """Keeps the links that join two trees: as connected as all of them, but fewer than there are nodes."""
 
-    def root(x: int) -> int:
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+        self.a: list[int] = []
+        self.b: list[int] = []
+
+    def root(self, x: int) -> int:
+        parent = self.parent
         while (up := parent.setdefault(x, x)) != x:
             parent[x] = x = parent[up]
         return x
 
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        p, q = root(x), root(y)
-        if p != q:
-            parent[max(p, q)] = min(p, q)
-            out[0].append(x)
-            out[1].append(y)
-    return out
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        for x, y in zip(a.tolist(), b.tolist(), strict=True):
+            p, q = self.root(x), self.root(y)
+            if p != q:
+                self.parent[max(p, q)] = min(p, q)
+                self.a.append(x)
+                self.b.append(y)
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.98, shards: int = 8, audits: int = 128) -> DataFrame:
+def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.98, shards: int = 8, audits: int = 256) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding``).
 
     ``n_links`` counts the other vectors with a cosine of at least ``least``; ``component_id`` is the smallest
@@ -126,7 +133,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.98
     good = F.coalesce(F.col("vec_id").isNotNull() & sound, F.lit(False))
     classes = written(rows.where(good).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vector_classes")
     shards = max(shards, -(-classes.count() // SHARD_ROWS))
-    blocks = max(1, -(-classes.count() // BLOCK_ROWS))
+    blocks = max(4, -(-classes.count() // BLOCK_ROWS))
 
     # Rows that share an id may lead several classes; a class is then known by its smallest id all the same.
     keyed = classes.withColumn("dim", F.size("embedding"))
@@ -140,21 +147,22 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.98
         own = np.frombuffer(known["vectors"][0].as_py(), np.float32).reshape(-1, dim)
         ids, copies = (np.frombuffer(known[c][0].as_py(), np.int64) for c in ("ids", "copies"))
         layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * hnsw.LINKS).astype(np.int64) for x in known["layers"][0].as_py()]
-        units, queries = _unit(own), _unit(_matrix(group["embedding"], dim))
-        asking = group["vec_id"].to_numpy()
-        near = audited(units, layers, queries, least, recall, audits)
-        query, node = np.repeat(np.arange(len(near)), [len(x) for x in near]), np.concatenate(near)
-        true = np.zeros(len(query), bool)
-        for begin in range(0, len(query), 100_000):
-            part = slice(begin, begin + 100_000)
-            true[part] = np.einsum("nd,nd->n", queries[query[part]], units[node[part]]) >= least
-        true &= ~((asking[query] == ids[node]) & (own[node] == _matrix(group["embedding"], dim)[query]).all(1)) if len(query) else True
-        query, node = query[true], node[true]
-        links = np.bincount(query, copies[node], minlength=len(asking)).astype(np.int64)
+        units, vectors = _unit(own), _matrix(group["embedding"], dim)
+        queries, asking = _unit(vectors), group["vec_id"].to_numpy()
+        width = audited_width(units, layers, queries, least, recall, audits)
+        links, tree = np.zeros(len(asking), np.int64), Forest()
+        for begin in range(0, len(asking), SLICE_ROWS):
+            near = similar_nodes(units, layers, queries[begin:begin + SLICE_ROWS], least, width)
+            query, node = begin + np.repeat(np.arange(len(near)), [len(x) for x in near]), np.concatenate(near)
+            for first in range(0, len(query), 100_000):
+                q, n = query[first:first + 100_000], node[first:first + 100_000]
+                true = np.einsum("nd,nd->n", queries[q], units[n]) >= least
+                true &= (asking[q] != ids[n]) | (own[n] != vectors[q]).any(1)  # not the class itself
+                links += np.bincount(q[true], copies[n[true]], minlength=len(asking)).astype(np.int64)
+                tree.add(asking[q[true]], ids[n[true]])
         some = np.flatnonzero(links)
-        a, b = forest(asking[query], ids[node])
-        return pa.table([pa.array(np.concatenate([asking[some], np.array(a, np.int64)])),
-                         pa.array([None] * len(some) + b, pa.int64()), pa.array(links[some].tolist() + [None] * len(a), pa.int64())], schema=FOUND_ARROW)
+        return pa.table([pa.array(np.concatenate([asking[some], np.array(tree.a, np.int64)])), pa.array([None] * len(some) + tree.b, pa.int64()),
+                         pa.array(links[some].tolist() + [None] * len(tree.a), pa.int64())], schema=FOUND_ARROW)
 
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
     asked = keyed.withColumns({"block": block, "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))})

@@ -5,8 +5,8 @@ order.  Shingles are ordered from rare to frequent, by the merged sketches of ``
 occur in one document only come first and cannot match, so most documents are settled there.
 
 What is left uses the relations between sets.  Equal sets are one class.  Index lists of shingles are
-blocked by set size, and blocks and positions that cannot reach the similarity are skipped.  In each
-block every set is first compared with the block's most typical one, whose shingles are the most
+blocked by set size and by the shingle's position, and pairs of blocks that cannot reach the similarity
+are skipped as a whole.  Before that, in each list every set of one size band is compared with the most typical one, whose shingles are the most
 frequent: a set that is linked to it takes over its answers, and only pairs that no answer connects yet
 are compared one by one.  So a group of near copies costs about one comparison per copy and shingle
 list, while no component is missed.
@@ -115,6 +115,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
 
+def matching_blocks(postings: DataFrame, percent: int) -> DataFrame:
+    """``token, n, place, m, other``: the blocks of index lists whose sets may be similar.
+
+    A block holds the sets of one size that have the list's shingle at one place; whether two blocks can match
+    follows from these numbers alone.  So sets in blocks that cannot never meet, however many they are.
+    """
+    blocks = postings.groupBy("token", "band", "n", "place").agg(
+        F.min("label").alias("_low"), F.max("label").alias("_high"), F.max(F.col("label") != F.col("main")).alias("_asks"))
+    asking = blocks.where("_asks").select(
+        "token", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("n").alias("m"), F.col("place").alias("other"),
+        F.col("_low").alias("_l"), F.col("_high").alias("_h"))
+    several = F.least("_low", "_l") != F.greatest("_high", "_h")  # sets of one component need no comparison
+    return blocks.join(asking, ["token", "band"]).where(
+        several & _may_reach(percent, F.col("n"), F.col("place"), F.col("m"), F.col("other"))).select("token", "n", "place", "m", "other")
+
+
 def similar_classes(sets: DataFrame, percent: int) -> DataFrame:
     """``node, label``: components of different ``sets`` (one row per class, see ``document_sets``)."""
     # Sizes in one band differ by less than the similarity allows, so partners are in the same or the next.
@@ -137,12 +153,9 @@ def similar_classes(sets: DataFrame, percent: int) -> DataFrame:
     mixed = written(postings.groupBy("token").agg(F.mode("label", deterministic=True).alias("main"), F.min("label").alias("_l"),
                                                   F.max("label").alias("_h")).where("_l != _h").select("token", "main"), "mixed_lists")
     rest = postings.join(mixed, "token")
-    probes = rest.where("label != main").select(
-        "token", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("doc_id").alias("a"),
-        F.col("n").alias("m"), F.col("place").alias("other"), F.col("label").alias("own"))
-    met = rest.join(probes, ["token", "band"]).where(
-        (F.col("label") != F.col("own")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("doc_id")))
-        & _may_reach(percent, F.col("n"), F.col("place"), F.col("m"), F.col("other")))
+    probes = rest.where("label != main").select("token", F.col("n").alias("m"), F.col("place").alias("other"), F.col("doc_id").alias("a"), F.col("label").alias("own"))
+    met = rest.join(matching_blocks(rest, percent), ["token", "n", "place"]).join(probes, ["token", "m", "other"]).where(
+        (F.col("label") != F.col("own")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("doc_id"))))
     more = _linked(met.select("a", F.col("doc_id").alias("b")).distinct(), sets, percent)
     return components(links.unionAll(more))
 

@@ -55,7 +55,7 @@ def test_a_large_group_does_not_hide_missed_links(monkeypatch):
         return [np.flatnonzero((units @ q >= least) & ((np.arange(1000) < 600) | (units @ q > 1 - 1e-12) | (width > 100))) for q in queries]
 
     monkeypatch.setattr(embeddings, "similar_nodes", narrow_beams_find_the_group_only)
-    found = embeddings.audited(units, [], units, 0.9, 0.98, 128)
+    found = embeddings.similar_nodes(units, [], units, 0.9, embeddings.audited_width(units, [], units, 0.9, 0.98, 128))
     assert [len(f) for f in found] == (units @ units.T >= 0.9).sum(1).tolist()
 
 

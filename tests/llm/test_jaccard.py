@@ -1,7 +1,7 @@
 """The Jaccard join against all pairs of sets."""
 import random
 
-from maskframe.llm import graphs
+from maskframe.llm import graphs, jaccard
 from maskframe.llm.jaccard import near_duplicates
 
 
@@ -64,3 +64,13 @@ def test_components_of_stars_and_chains(spark):
     got = {r.node: r.label for r in graphs.components(spark.createDataFrame(links, "a long, b long")).collect()}
     nodes = {n for a, b in links if a != b for n in (a, b)}
     assert got == joined(nodes, links) if 5 in nodes else got == {n: c for n, c in joined(nodes | {5}, links).items() if n != 5}
+
+
+def test_blocks_that_cannot_match_never_meet(spark):
+    # Texts of one template share most shingles, but not enough of them.
+    rows = [(i, f"town{i} is a small village in the north of the country") for i in range(3000)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    lists = [(7, 4, 7, 1, i, 0) for i in range(3000)] + [(8, 4, 7, 0, i, 0) for i in range(3)] + [(9, 4, 7, 0, 5, 5)] * 4
+    lists = spark.createDataFrame(lists, "token long, band int, n long, place int, label long, main long")
+    assert {tuple(r) for r in jaccard.matching_blocks(lists, 80).collect()} == {(8, 7, 0, 7, 0)}
