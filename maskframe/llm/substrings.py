@@ -51,10 +51,10 @@ def _chunk(docs: pa.Table) -> int:
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_text`` for every row of ``docs`` (``doc_id, text``), and the column
-    ``carried`` if there is one.
+    """``doc_id, n_words, n_removed, kept_text`` for every row of ``docs`` (``doc_id, text``).
 
-    ``kept_text`` holds the kept words joined by single spaces.  A null or empty text has no words
+    ``kept_text`` holds the kept words joined by single spaces.  With a column ``carried`` that comes too, and
+    ``kept_text`` is the text as it was where nothing is removed.  A null or empty text has no words
     and stays empty; rows with a null id come after all others; rows that share an id count as one
     document whose windows never cross rows, in the order of their texts.  Other columns are ignored.
     """
@@ -121,8 +121,10 @@ def remove_repeats(docs: DataFrame, width: int = 20, chunk_bytes: int = CHUNK_BY
         before = np.concatenate([[0], np.cumsum(kept)])[offsets]
         lists = pa.ListArray.from_arrays(pa.array(before, pa.int32()), found.filter(pa.array(kept)).cast(pa.string()))
         total = np.diff(offsets)
-        done = {"doc_id": group["doc_id"], "n_words": pa.array(total), "n_removed": pa.array(total - np.diff(before)), "kept_text": pc.binary_join(lists, " ")}
-        return pa.table(done | {c: group[c] for c in extra})
+        removed, text = total - np.diff(before), pc.binary_join(lists, " ")
+        if extra:
+            text = pc.if_else(pa.array(removed > 0), text, group["text"].combine_chunks())
+        return pa.table({"doc_id": group["doc_id"], "n_words": pa.array(total), "n_removed": pa.array(removed), "kept_text": text} | {c: group[c] for c in extra})
 
     by_chunk = docs.groupBy("chunk")
     seen = by_chunk.applyInArrow(sketch, repeats.SCHEMA).groupBy("part").applyInArrow(repeats.merge, repeats.SCHEMA)
