@@ -41,9 +41,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Rows that share an id are told apart: of equal rows with a passage to repeat, the first one stays.
     """
-    cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("carried"))).withColumnRenamed("carried", "_doc")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_doc.text"))
-    return unpacked(cut.where("n_removed = 0 or n_removed < n_words"), text)
+    carried = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    cut = substrings.remove_repeats(docs.select("doc_id", "text", carried.alias("carried"))).where("n_removed = 0 or n_removed < n_words")
+    return cut.select(*[F.col("kept_text" if c == "text" else f"carried.`{c}`").alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
