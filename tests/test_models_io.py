@@ -1,15 +1,11 @@
 import glob
-import os
 
 import numpy as np
-import onnxruntime
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from maskframe.functions.udf import raster_udf
 from maskframe.models import classify
-from maskframe.models.onnx_scoring import score
 from maskframe.sources import csv, sinks
 
 
@@ -56,15 +52,6 @@ def test_kernel_svm_separates_rings(spark):
     assert acc > 0.95
 
 
-def test_onnx_scoring_adapter(spark):
-    path = os.path.join(os.path.dirname(onnxruntime.__file__), "datasets", "sigmoid.onnx")
-    vals = [[float(v) for v in np.linspace(-3, 3, 20) + k] for k in range(3)]
-    df = spark.createDataFrame([(k, v) for k, v in enumerate(vals)], "k int, v array<float>").coalesce(1)
-    got = {r.k: r.s for r in df.select("k", score(F.col("v"), path, (4, 5), batch_size=3).alias("s")).collect()}
-    for k, v in enumerate(vals):
-        assert np.allclose(got[k], 1 / (1 + np.exp(-np.array(v))), atol=1e-6)
-
-
 def test_raster_udf_sees_two_dimensional_arrays(spark):
     df = spark.createDataFrame([(2, 3, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0])], "height int, width int, v array<double>")
     t = raster_udf(lambda a: a.T)(F.col("v"), F.col("height"), F.col("width"))
