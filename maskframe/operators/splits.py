@@ -87,6 +87,16 @@ def random_split(samples: DataFrame, seed: int = 0, fraction: float = 0.2) -> Da
     return r.select("id", split.alias("split"))
 
 
+def folds(samples: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
+    """``id, fold``: samples dealt to folds ``0..count-1`` whose sizes differ by at most one, overall and within
+    each ``coverage_class``.  Classes are dealt in turn, each going on where the one before it ended."""
+    sizes = samples.groupBy("coverage_class").agg(F.count(F.lit(1)).alias("_n"))  # at most eleven rows
+    before = Window.partitionBy(F.lit(0)).orderBy("coverage_class").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("coverage_class", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    r = ranked(samples.select("id", "coverage_class"), random_key(seed), ["coverage_class"]).join(F.broadcast(starts), "coverage_class")
+    return r.select("id", ((F.col("_start") + F.col("rank") - 1) % count).cast("int").alias("fold"))
+
+
 def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Adds ``name``: each row's exact 1-based position in ``order`` (a list of sort columns, which
     must give a total order).

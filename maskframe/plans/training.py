@@ -160,6 +160,24 @@ def compare_classifiers(spark: SparkSession, root: str, seed: int = SEED, compon
     return presence.report(predictions.withColumnRenamed("model", "run_id")).withColumnRenamed("run_id", "model")
 
 
+def cross_validate_presence(spark: SparkSession, root: str, folds: int = 5, seed: int = SEED, out: str | None = None) -> DataFrame:
+    """Salt probability of every sample by a model that never saw it, from its pixels alone and with its depth.
+
+    Returns ``id, features, fold, label, prob`` with ``features`` either ``pixels`` or ``pixels_depth``, and writes
+    ``features, rows, log_loss, accuracy`` over all samples, which tells whether depth helps.
+    """
+    images = Lake(spark, root).profiled.select("id", "z", "height", "width", "image", "coverage_class", F.col("presence").alias("label"))
+    images = sinks.write_table(images, "profiled_images")  # dealing folds reads the ids several times
+    rows = sinks.write_table(augment.mirrored(images.join(splits.folds(images, folds, seed), "id"), ["image"]), "folded_images")
+    parts = [part.withColumn("features", F.lit(name)) for name, depth in (("pixels", False), ("pixels_depth", True))
+             for part in classify.cross_validated(rows, folds, depth)]
+    scored = sinks.write_table(reduce(DataFrame.unionAll, parts).select("id", "features", "fold", "label", "prob"), "cross_validated")
+    answers = scored.where("prob is not null").select(F.col("features").alias("run_id"), "label", "prob", (F.col("prob") > 0.5).cast("int").alias("prediction"))
+    summary = presence.log_loss(answers).join(presence.accuracy(answers).select("run_id", "accuracy"), "run_id")
+    sinks.write_table(summary.withColumnRenamed("run_id", "features"), "cross_validation", out)
+    return scored
+
+
 def model_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Fits, saves and reloads a presence model; returns both models' probabilities per row."""
     lake = Lake(spark, root)
