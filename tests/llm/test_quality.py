@@ -61,3 +61,10 @@ def test_without_trusted_documents(spark):
     docs = spark.createDataFrame([(1, " ".join(map(str, range(40)))), (None, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long")
     assert {r.doc_id: r.kept for r in quality.judge(docs, none).collect()} == {1: True, None: False, 2: False}
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).selectExpr("id as doc_id", "'a' as text")
+    trained = docs.where(~quality.calibrates()).count()
+    ratio = math.log((trained + 1) / (trained + quality.BUCKETS)) - math.log(25_001 / (25_000 + quality.BUCKETS))
+    assert quality.judge(docs, docs, prior=0).first().score == pytest.approx(ratio / 2, abs=1e-5)
