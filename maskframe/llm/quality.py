@@ -130,10 +130,11 @@ def judge(docs: DataFrame, trusted: DataFrame, prior: int = 100, deviations: flo
     ``deviations`` standard deviations below the mean of trusted documents that the ratio was not trained on
     (with very few, of the larger part).  Without trusted documents only the rules decide.  A null text has no words and fails; a null id is never trusted.
     """
-    known = trusted.select("doc_id").where("doc_id is not null").distinct()
+    # Dealt out by id like the texts, so that no task has to hold the whole list.
+    known = trusted.select("doc_id").where("doc_id is not null").distinct().hint("shuffle_hash")
 
     def good(part: Column) -> DataFrame:
-        # Words are split after the join, which may have to shuffle the texts.
+        # Words are split after the join, which shuffles the texts.
         return docs.select("doc_id", "text").where(part).join(known, "doc_id", "left_semi").withColumn("words", _words())
 
     target = bucket_counts(good(~calibrates()))
